@@ -35,10 +35,13 @@ STATUS_NULL = "null_markup"
 STATUS_MALFORMED = "not_well_formed"
 
 
-def repair_markup(col: Column) -> Column:
-    """Quote bare attribute values, escape ampersands, drop rule wrapper tags."""
+def repair_markup(col: Column, drop_rule_tags: bool = True) -> Column:
+    """Quote bare attribute values, escape ampersands and (for sentence markup)
+    drop the rule wrapper tags."""
     quoted = F.regexp_replace(col, r"=([a-z0-9_]+)", "='$1'")
     escaped = F.regexp_replace(quoted, "&", "&amp;")
+    if not drop_rule_tags:
+        return escaped
     return F.regexp_replace(escaped, r"</?sa\.irrelevant\.rule>", "")
 
 
