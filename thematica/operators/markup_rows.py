@@ -6,9 +6,9 @@ removed, entities decoded) equals the extraction exactly.  Topic attributes on
 matching elements are the row's topic hits.
 
 Everything after the parse is built from JVM array functions on the row, so
-per-row results need no shuffle; delivered copies of a row (same
-``report_file`` and ``record_no``, identical content) are removed at the end on
-the narrow output columns.
+per-row results need no shuffle.  Delivered copies of a row (same
+``report_file`` and ``record_no``) are identical in every column, so they are
+removed at the end with a hash ``distinct`` over the narrow output columns.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def topic_hits(extractions: DataFrame) -> DataFrame:
     out = exploded.select(*ROW_KEY, F.col("h.topic").alias("topic"),
                           F.col("h.scope").alias("scope"),
                           F.col("h.n_elements").cast("int").alias("n_elements"))
-    return out.dropDuplicates(ROW_KEY + ["topic", "scope"])
+    return out.distinct()
 
 
 def annotation_elements(extractions: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def annotation_elements(extractions: DataFrame) -> DataFrame:
         topic_attrs.alias("topic_attrs"),
         F.exists(F.col("e.attrs"), lambda a: a["name"] == "prop_negation_event").alias("negated"),
     )
-    return out.dropDuplicates(ROW_KEY + ["element_no"])
+    return out.distinct()
 
 
 def markup_status(extractions: DataFrame, keep: list[str]) -> DataFrame:
@@ -124,7 +124,7 @@ def quarantine_bad_markup(extractions: DataFrame) -> DataFrame:
     """Rows whose annotated sentence is null or not well-formed, with the reason."""
     status = markup_status(extractions, ["main_company"])
     bad = status.where(F.col("status") != STATUS_OK)
-    return bad.select(*ROW_KEY, "main_company", F.col("status").alias("reason")).dropDuplicates(ROW_KEY)
+    return bad.select(*ROW_KEY, "main_company", F.col("status").alias("reason")).distinct()
 
 
 def unmatched_extractions(extractions: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def unmatched_extractions(extractions: DataFrame) -> DataFrame:
     status = markup_status(extractions, [])
     out = status.where((F.col("status") == STATUS_OK) & F.col("extraction").isNotNull()
                        & (F.col("n_matching") == 0))
-    return out.select(*ROW_KEY, "extraction", "element_texts").dropDuplicates(ROW_KEY)
+    return out.select(*ROW_KEY, "extraction", "element_texts").distinct()
 
 
 __all__ = [

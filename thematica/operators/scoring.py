@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from thematica.functions.literals import parse_properties
 from thematica.functions.text import evidence_snippet, unicode_trim
 from thematica.operators.markup_rows import ROW_KEY, parsed_rows, topic_summary_array
+from thematica.session import materialize
 
 # Profile weights.  Event profile: every hit counts 5, times 0.2 for event types
 # naming a catch rule and times 2 for forecasts.
@@ -119,7 +120,9 @@ def extraction_topic_rows(extractions: DataFrame) -> DataFrame:
         F.col("t.n_any").cast("double").alias("n_any"),
         F.col("t.n_sentence").cast("double").alias("n_sentence"),
         F.col("t.in_signed_scope").cast("double").alias("n_signed"))
-    return out.dropDuplicates(ROW_KEY + ["catalog_topic"])
+    # Delivered copies are identical in every column, so a hash distinct
+    # over the projected row removes them.
+    return out.distinct()
 
 
 def api_topic_counts(api: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def api_topic_rows(api: DataFrame) -> DataFrame:
         "event_id", "company_name", *API_GROUP, "w_event", "w_section", "w_peak", "w_signed",
         F.col("t.topic").alias("catalog_topic"), n.alias("n_any"), n.alias("n_sentence"),
         F.lit(1.0).alias("n_signed"))
-    return out.dropDuplicates(["event_id", "catalog_topic"])
+    return out.distinct()
 
 
 def exported_topics(catalog: DataFrame, profile: str) -> DataFrame:
@@ -264,7 +267,8 @@ def score_extractions(extractions: DataFrame, catalog: DataFrame, profile_name:
     section and peak profiles.
     """
     profile = PROFILES[profile_name]
-    topic_rows = topic_rows if topic_rows is not None else extraction_topic_rows(extractions)
+    if topic_rows is None:
+        topic_rows = materialize(extraction_topic_rows(extractions), "topic-rows")
     scored = row_scores(topic_rows, catalog, profile)
     zeros = dense_zeros(batch_groups(extractions), catalog, profile.name, BATCH_GROUP)
     agg = combine_scores(scored, zeros, BATCH_GROUP, profile.combine)
@@ -281,7 +285,8 @@ def score_extractions(extractions: DataFrame, catalog: DataFrame, profile_name:
 def first_date_signed_scores(extractions: DataFrame, catalog: DataFrame,
                              topic_rows: DataFrame | None = None) -> DataFrame:
     """Signed scores of each company's smallest article_date, with snippets."""
-    topic_rows = topic_rows if topic_rows is not None else extraction_topic_rows(extractions)
+    if topic_rows is None:
+        topic_rows = materialize(extraction_topic_rows(extractions), "topic-rows")
     profile = PROFILES["signed"]
     scored = row_scores(topic_rows, catalog, profile)
     first = (extractions.select(*BATCH_GROUP).where(_not_null(BATCH_GROUP))

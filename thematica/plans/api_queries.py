@@ -17,7 +17,7 @@ def api_topic_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     api = api_topic_counts(tables.api_extractions(spark, data_dir, ["event_id", "properties"]))
     hits = api.select("event_id", F.explode("topic_counts").alias("t")).select(
         "event_id", F.col("t.topic").alias("topic"), F.col("t.n").cast("int").alias("n_occurrences"))
-    return hits.dropDuplicates(["event_id", "topic"])
+    return hits.distinct()
 
 
 def clean_api_events(api: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def clean_api_events(api: DataFrame) -> DataFrame:
         "event_id", "company_name", "ticker", "event_date",
         iso_day_prefix(F.col("event_date")).alias("event_day"), "event_name",
         topics.alias("topics"), F.coalesce("parsed", F.lit(False)).alias("parsed"), "received_at",
-    ).dropDuplicates(["event_id"])
+    ).distinct()
 
 
 def ingest_api_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def lateness_days(day, received_at):
 def api_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late API events arrive relative to their event date, per event type."""
     api = tables.api_extractions(spark, data_dir, ["event_id", "event_name", "event_date", "received_at"])
-    api = api.dropDuplicates(["event_id"]).withColumn("day", iso_day_prefix(F.col("event_date")))
+    api = api.distinct().withColumn("day", iso_day_prefix(F.col("event_date")))
     api = api.where(F.col("day").isNotNull()).withColumn(
         "lateness", lateness_days(F.col("day"), F.col("received_at")))
     return api.groupBy("event_name").agg(

@@ -23,7 +23,7 @@ def default_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank polarity becomes NEUTRAL; other values are kept verbatim."""
     ext = tables.extractions(spark, data_dir, ROW_KEY + ["polarity"])
     pol = F.when(is_blank(F.col("polarity")), F.lit(NEUTRAL)).otherwise(F.col("polarity"))
-    return ext.select(*ROW_KEY, pol.alias("polarity")).dropDuplicates(ROW_KEY)
+    return ext.select(*ROW_KEY, pol.alias("polarity")).distinct()
 
 
 def other_value(other, name: str):
@@ -39,7 +39,7 @@ def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col(c).isNull() | (F.col(c) == ""),
                F.coalesce(other_value(F.col("other"), name), F.col(c))).otherwise(F.col(c)).alias(c)
         for c, name in SLOT_NAMES.items()]
-    return ext.select(*ROW_KEY, *filled).dropDuplicates(ROW_KEY)
+    return ext.select(*ROW_KEY, *filled).distinct()
 
 
 def dedupe_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +60,14 @@ def evidence_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's sentence cut down to the piece holding the extraction."""
     ext = tables.extractions(spark, data_dir, ROW_KEY + ["sentence", "extraction"])
     return ext.select(*ROW_KEY, evidence_snippet(F.col("sentence"), F.col("extraction")).alias("snippet")
-                      ).dropDuplicates(ROW_KEY)
+                      ).distinct()
 
 
 def extraction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extraction counts, polarity and filing-day range per company and event type."""
     ext = tables.extractions(spark, data_dir,
                              ROW_KEY + ["main_company", "event_type", "polarity", "article_date"])
-    rows = ext.where(F.col("main_company").isNotNull()).dropDuplicates(ROW_KEY)
+    rows = ext.where(F.col("main_company").isNotNull()).distinct()
     day = calendar_day(F.col("article_date"))
     return rows.groupBy("main_company", "event_type").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -51,7 +51,7 @@ def validate_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each distinct extraction row against what scoring needs."""
     status = mr.markup_status(tables.extractions(spark, data_dir), ["main_company", "article_date"])
     checked = validation_reasons(status)
-    return checked.select(*ROW_KEY, "valid", "reasons").dropDuplicates(ROW_KEY)
+    return checked.select(*ROW_KEY, "valid", "reasons").distinct()
 
 
 def report_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def report_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("status") != STATUS_OK).cast("long").alias("malformed"),
         ((F.col("status") == STATUS_OK) & F.col("extraction").isNotNull()
          & (F.col("n_matching") == 0)).cast("long").alias("unmatched"),
-    ).dropDuplicates(ROW_KEY)
+    ).distinct()
     quality = per_record.groupBy("report_file").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum("null_company").alias("n_null_company"),
@@ -119,7 +119,7 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.flatten(F.transform(topics, lambda a: F.transform(
         F.filter(topics, lambda b: b > a), lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b")))))
     exploded = rows.select(*ROW_KEY, F.explode(pairs).alias("p")).select(
-        *ROW_KEY, "p.topic_a", "p.topic_b").dropDuplicates(ROW_KEY + ["topic_a", "topic_b"])
+        *ROW_KEY, "p.topic_a", "p.topic_b").distinct()
     return exploded.groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -10,6 +10,7 @@ from thematica.functions.dates import calendar_day
 from thematica.functions.text import is_blank
 from thematica.operators import scoring as sc
 from thematica.operators.markup_rows import ROW_KEY
+from thematica.session import materialize
 from thematica.sources import tables
 
 BY_DATE = ["main_company", "article_date", "topic"]
@@ -78,7 +79,7 @@ def score_signed_profile_api(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row weighted topic scores of every batch profile, long and sparse."""
     ext, cat = _inputs(spark, data_dir)
-    rows = sc.extraction_topic_rows(ext)
+    rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
     parts = []
     for name, profile in sc.PROFILES.items():
         scored = sc.row_scores(rows, cat, profile)
@@ -93,7 +94,7 @@ def detail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four profile scores of each company, date and topic side by side."""
     ext, cat = _inputs(spark, data_dir)
-    rows = sc.extraction_topic_rows(ext)
+    rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
     parts = []
     for name in ["event", "section", "peak", "signed"]:
         scored = sc.score_extractions(ext, cat, name, topic_rows=rows)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting); UTC session time; no web UI or console progress bar.
@@ -50,3 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where one expensive intermediate (parsed markup, flattened reports)
+    feeds several branches of a job: every branch then scans the written
+    table instead of re-running the parse, and the lineage is cut, so a lost
+    executor re-reads the table rather than recomputing it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
