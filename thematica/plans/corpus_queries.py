@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thematica.operators import enrichment as en
+from thematica.operators import textgroups as tg
 from thematica.sources import tables
 
 
@@ -89,3 +90,13 @@ def section_name_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                               .alias("section_name"))
     return with_section.groupBy("event_type", "section_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("main_company").alias("n_companies"))
+
+
+def shared_text_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations filing identical texts, grouped transitively into families."""
+    return tg.text_components(tables.fund_corpus(spark, data_dir, ["organization_name", "article_text"]))
+
+
+def near_duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of filings whose 5-word shingle sets overlap with Jaccard >= 0.8."""
+    return tg.near_duplicates(tables.fund_corpus(spark, data_dir, ["url", "article_text"]))
