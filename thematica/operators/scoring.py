@@ -105,9 +105,10 @@ def _weights(event_type: Column, flag_text: Column) -> list[Column]:
     ]
 
 
-def extraction_topic_rows(extractions: DataFrame) -> DataFrame:
+def extraction_topic_rows(extractions: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct extraction row and hit topic, with every profile's
-    count and weight.  Copies of a delivered row are removed here."""
+    count and weight.  Copies of a delivered row are removed here unless
+    ``dedupe`` is off (for consumers whose aggregates ignore copies)."""
     rows = parsed_rows(extractions, BATCH_GROUP + ["event_type", "sentence", "polarity"])
     exploded = rows.select(
         *ROW_KEY, *BATCH_GROUP, "extraction", "sentence", "polarity",
@@ -122,7 +123,7 @@ def extraction_topic_rows(extractions: DataFrame) -> DataFrame:
         F.col("t.in_signed_scope").cast("double").alias("n_signed"))
     # Delivered copies are identical in every column, so a hash distinct
     # over the projected row removes them.
-    return out.distinct()
+    return out.distinct() if dedupe else out
 
 
 def api_topic_counts(api: DataFrame) -> DataFrame:
