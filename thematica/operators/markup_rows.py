@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from thematica.functions.markup import (
     STATUS_MALFORMED, STATUS_NULL, STATUS_OK, markup_elements, repair_markup,
 )
+from thematica.session import spread
 
 ROW_KEY = ["report_file", "record_no"]
 TOPIC_ATTR = "prop_topic_"
@@ -27,7 +28,7 @@ SIGNED_SCOPES = ("sentence", "paragraph")
 
 def with_markup(df: DataFrame, source: str = "annotated_sentence", out: str = "markup") -> DataFrame:
     """Add ``out``: struct<status, elements> for the repaired ``source`` markup."""
-    return df.withColumn(out, markup_elements()(repair_markup(F.col(source))))
+    return spread(df).withColumn(out, markup_elements()(repair_markup(F.col(source))))
 
 
 def topic_name(attr_name: Column) -> Column:

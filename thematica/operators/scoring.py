@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from thematica.functions.literals import parse_properties
 from thematica.functions.text import evidence_snippet, unicode_trim
 from thematica.operators.markup_rows import ROW_KEY, parsed_rows, topic_summary_array
-from thematica.session import materialize
+from thematica.session import materialize, spread
 
 # Profile weights.  Event profile: every hit counts 5, times 0.2 for event types
 # naming a catch rule and times 2 for forecasts.
@@ -128,7 +128,7 @@ def extraction_topic_rows(extractions: DataFrame, dedupe: bool = True) -> DataFr
 
 def api_topic_counts(api: DataFrame) -> DataFrame:
     """api rows with ``parsed`` and ``topic_counts``: array<struct<topic, n>>."""
-    parsed = api.withColumn("p", parse_properties(F.col("properties")))
+    parsed = spread(api).withColumn("p", parse_properties(F.col("properties")))
     keys = F.col("p.topic_keys")
     counts = F.transform(F.array_distinct(keys),
                          lambda k: F.struct(k.alias("topic"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thematica.functions.shingles import shingle_signature
 from thematica.functions.text import unicode_trim
-from thematica.session import materialize
+from thematica.session import materialize, spread
 
 MAX_ROUNDS = 100
 SHINGLE_WORDS = 5
@@ -61,7 +61,7 @@ def near_duplicates(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     Jaccard index is then computed from the hash sets.
     """
     signature = shingle_signature(SHINGLE_WORDS, BANDS, ROWS_PER_BAND)
-    filings = corpus.select("url", "article_text").distinct().select(
+    filings = spread(corpus.select("url", "article_text").distinct()).select(
         "url", signature(F.col("article_text")).alias("sig"))
     filings = filings.where(F.size("sig.hashes") > 0).select(
         "url", F.col("sig.hashes").alias("hashes"), F.col("sig.band_keys").alias("band_keys"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thematica.functions.markup import decode_escaped_markup, markup_elements, repair_markup
 from thematica.functions.text import unicode_trim
+from thematica.session import spread
 from thematica.sources import tables
 
 # Metadata slots every event type of a catalog line carries, in order.
@@ -114,7 +115,7 @@ def annotator_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event element of whole-document annotator markup."""
     ann = tables.annotator_results(spark, data_dir, ["row_no", "annotated_text"])
     markup = repair_markup(decode_escaped_markup(F.col("annotated_text")), drop_rule_tags=False)
-    parsed = ann.select("row_no", markup_elements(("TRUEEVENT_", "EVENT_"))(markup).alias("m"))
+    parsed = spread(ann).select("row_no", markup_elements(("TRUEEVENT_", "EVENT_"))(markup).alias("m"))
     parsed = parsed.where(F.col("m.status") == "ok")
     el = parsed.select("row_no", F.posexplode("m.elements").alias("pos", "e"))
     bare = F.regexp_replace(F.col("e.tag"), r"^(TRUEEVENT_|EVENT_)", "")
@@ -133,7 +134,7 @@ def annotator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotator documents whose markup is null or not well-formed."""
     ann = tables.annotator_results(spark, data_dir, ["row_no", "organization_name", "annotated_text"])
     markup = repair_markup(decode_escaped_markup(F.col("annotated_text")), drop_rule_tags=False)
-    parsed = ann.select("row_no", "organization_name",
+    parsed = spread(ann).select("row_no", "organization_name",
                         markup_elements(("TRUEEVENT_", "EVENT_"))(markup).alias("m"))
     return parsed.where(F.col("m.status") != "ok").select(
         "row_no", "organization_name", F.col("m.status").alias("reason"))

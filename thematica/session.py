@@ -64,3 +64,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step (Python helpers) at least one task per core.
+
+    Large inputs already arrive in many more splits than there are cores and
+    are left alone; a small input read as a single split is spread
+    round-robin so the Python step runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
