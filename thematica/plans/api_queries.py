@@ -50,6 +50,6 @@ def api_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         "lateness", lateness_days(F.col("day"), F.col("received_at")))
     return api.groupBy("event_name").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.sum((F.col("lateness") > LATE_AFTER_DAYS).cast("long")).alias("n_late"),
+        F.count_if(F.col("lateness") > LATE_AFTER_DAYS).alias("n_late"),
         F.max("lateness").alias("max_lateness_days"),
         F.max("received_at").alias("last_received_at"))

@@ -71,7 +71,7 @@ def event_type_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = mentions(ann)
 
     def ends(s):
-        return F.sum(F.col("token").endswith(s).cast("long"))
+        return F.count_if(F.col("token").endswith(s))
 
     return m.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("n_mentions"), ends("_P").alias("n_p"), ends("_N").alias("n_n"),
@@ -149,3 +149,15 @@ def catalog_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_and("exported").alias("exported_everywhere"))
     return per_name.select("display_name", "profiles", "topics",
                            F.size("profiles").alias("n_profiles"), "exported_everywhere")
+
+
+# Reference SQL (DuckDB dialect) for the catalog comparison; the test suite
+# compares the Spark result with it.
+CATALOG_DIFFERENCES_SQL = """
+SELECT trim(display_name) AS display_name,
+       list_sort(list_distinct(list(profile))) AS profiles,
+       list_sort(list_distinct(list(topic))) AS topics,
+       count(DISTINCT profile)::INTEGER AS n_profiles,
+       bool_and(exported) AS exported_everywhere
+FROM theme_catalog GROUP BY 1
+"""

@@ -100,3 +100,45 @@ def shared_text_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of filings whose 5-word shingle sets overlap with Jaccard >= 0.8."""
     return tg.near_duplicates(tables.fund_corpus(spark, data_dir, ["url", "article_text"]))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these queries return;
+# the test suite compares the Spark results with them.
+DISTINCT_TICKERS_SQL = """
+SELECT DISTINCT organization_name, ticker FROM fund_corpus
+"""
+
+AMBIGUOUS_ORGANIZATIONS_SQL = """
+SELECT organization_name,
+       list_sort(list_distinct(list(ticker) FILTER (WHERE ticker IS NOT NULL))) AS tickers,
+       count(DISTINCT ticker)::INTEGER AS n_tickers,
+       count(*) AS n_documents
+FROM fund_corpus
+GROUP BY organization_name
+HAVING count(DISTINCT ticker) >= 2
+"""
+
+UNMATCHED_COMPANIES_SQL = """
+SELECT main_company, count(*) AS n_rows
+FROM extractions
+WHERE main_company IS NOT NULL
+  AND main_company NOT IN (SELECT organization_name FROM fund_corpus)
+GROUP BY main_company
+"""
+
+FUNDS_MISSING_METADATA_SQL = """
+SELECT substr(organization_name, 9) AS symbol, count(*) AS n_documents
+FROM fund_corpus
+WHERE starts_with(organization_name, '[TICKER]')
+  AND substr(organization_name, 9) NOT IN (SELECT ticker FROM security_master)
+GROUP BY 1
+"""
+
+FUND_COVERAGE_SQL = """
+SELECT m.ticker,
+       (SELECT count(*) FROM fund_corpus c WHERE c.organization_name = '[TICKER]' || m.ticker) AS n_documents,
+       (SELECT count(*) FROM extractions e WHERE e.main_company = '[TICKER]' || m.ticker) AS n_extractions,
+       (SELECT count(DISTINCT e.article_date) FROM extractions e
+         WHERE e.main_company = '[TICKER]' || m.ticker) AS n_dates
+FROM security_master m
+"""

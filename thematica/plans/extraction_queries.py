@@ -71,6 +71,43 @@ def extraction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     day = calendar_day(F.col("article_date"))
     return rows.groupBy("main_company", "event_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum((F.col("polarity") == "POSITIVE").cast("long")).alias("n_positive"),
-        F.sum((F.col("polarity") == "NEGATIVE").cast("long")).alias("n_negative"),
+        F.count_if(F.col("polarity") == "POSITIVE").alias("n_positive"),
+        F.count_if(F.col("polarity") == "NEGATIVE").alias("n_negative"),
         F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these queries return;
+# the test suite compares the Spark results with them.
+DEFAULT_POLARITY_SQL = """
+SELECT DISTINCT report_file, record_no,
+       CASE WHEN polarity IS NULL OR trim(polarity) = '' THEN 'NEUTRAL' ELSE polarity END AS polarity
+FROM extractions
+"""
+
+EXTRACTION_VOLUME_SQL = """
+WITH rows AS (
+  SELECT DISTINCT report_file, record_no, main_company, event_type, polarity, article_date
+  FROM extractions WHERE main_company IS NOT NULL
+), days AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(article_date, '\\d{4}-\\d{2}-\\d{2}')
+        THEN try_strptime(article_date, '%Y-%m-%d')::DATE
+      WHEN regexp_full_match(article_date, '\\d{2}/\\d{2}/\\d{4}')
+        THEN try_strptime(article_date, '%m/%d/%Y')::DATE END AS day
+  FROM rows
+)
+SELECT main_company, event_type, count(*) AS n_rows,
+       count(*) FILTER (WHERE polarity = 'POSITIVE') AS n_positive,
+       count(*) FILTER (WHERE polarity = 'NEGATIVE') AS n_negative,
+       min(day) AS first_day, max(day) AS last_day
+FROM days GROUP BY main_company, event_type
+"""
+
+DEDUPE_EXTRACTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY main_company, article_date, event_type, extraction, annotated_sentence
+      ORDER BY report_file, record_no) AS rn
+  FROM extractions)
+WHERE rn = 1
+"""

@@ -109,7 +109,7 @@ def negated_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = hits.where(F.col("t.in_signed_scope") & F.col("main_company").isNotNull())
     return hits.groupBy("main_company", F.col("t.topic").alias("topic")).agg(
         F.count(F.lit(1)).alias("n_hit_rows"),
-        F.sum(F.col("negated").cast("long")).alias("n_negated_rows"))
+        F.count_if(F.col("negated")).alias("n_negated_rows"))
 
 
 def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ def theme_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.groupBy("topic", "month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("main_company").alias("n_companies"),
-        F.sum((F.col("row_score") < 0).cast("long")).alias("n_negative"))
+        F.count_if(F.col("row_score") < 0).alias("n_negative"))
 
 
 def polarity_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +178,10 @@ def polarity_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     pol = F.col("polarity")
     blank = is_blank(pol)
     return scored.groupBy("topic").agg(
-        F.sum((pol == "POSITIVE").cast("long")).alias("n_positive"),
-        F.sum((pol == "NEGATIVE").cast("long")).alias("n_negative"),
-        F.sum(blank.cast("long")).alias("n_blank"),
-        F.sum((~blank & (pol != "POSITIVE") & (pol != "NEGATIVE")).cast("long")).alias("n_other"))
+        F.count_if(pol == "POSITIVE").alias("n_positive"),
+        F.count_if(pol == "NEGATIVE").alias("n_negative"),
+        F.count_if(blank).alias("n_blank"),
+        F.count_if(~blank & (pol != "POSITIVE") & (pol != "NEGATIVE")).alias("n_other"))
 
 
 def score_changes_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
