@@ -71,8 +71,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many more splits than there are cores and
     are left alone; a small input read as a single split is spread
-    round-robin so the Python step runs on every core.
+    round-robin so the Python step runs on every core.  Streams are left
+    as they arrive (their micro-batches are planned per batch).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
