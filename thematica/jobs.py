@@ -43,12 +43,13 @@ def score_matrix(scores: DataFrame, catalog: DataFrame, profile: str,
     regard to case), then one ``<topic>_text`` evidence column per topic."""
     names = sorted((r["topic"] for r in sc.exported_topics(catalog, profile).select("topic").distinct().collect()),
                    key=str.lower)
-    wide = scores.groupBy(*keys).pivot("topic", names).agg(F.first("score"))
-    if with_text:
-        texts = scores.groupBy(*keys).pivot("topic", names).agg(F.first("evidence"))
-        texts = texts.select(*keys, *[F.col(n).alias(f"{n}_text") for n in names])
-        wide = wide.join(texts, keys)
-    return wide.orderBy(*keys)
+    grouped = scores.groupBy(*keys).pivot("topic", names)
+    if not with_text:
+        return grouped.agg(F.first("score")).orderBy(*keys)
+    # One pivot with two aggregates names its columns <topic>_s and <topic>_t.
+    wide = grouped.agg(F.first("score").alias("s"), F.first("evidence").alias("t"))
+    return wide.select(*keys, *[F.col(f"`{n}_s`").alias(n) for n in names],
+                       *[F.col(f"`{n}_t`").alias(f"{n}_text") for n in names]).orderBy(*keys)
 
 
 def _score_outputs(ext: DataFrame, cat: DataFrame, profile: str, out: str) -> None:
@@ -105,11 +106,13 @@ def api(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def validate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    checked = materialize(markup_queries.validate_extractions(spark, data_dir), "validated")
-    ext = tables.extractions(spark, data_dir).distinct()
-    write_table(ext.join(checked.where(F.col("valid")), mr.ROW_KEY, "left_semi"), os.path.join(out_dir, "clean"))
-    write_table(ext.join(checked.where(~F.col("valid")).select(*mr.ROW_KEY, "reasons"), mr.ROW_KEY),
-                os.path.join(out_dir, "quarantine"))
+    checked = markup_queries.validate_extractions(spark, data_dir).select(*mr.ROW_KEY, "valid", "reasons")
+    # Copies of a row are identical, so one row per key is the row; the
+    # verdict is joined once and the result written once for both splits.
+    ext = tables.extractions(spark, data_dir).dropDuplicates(mr.ROW_KEY)
+    rows = materialize(ext.join(checked, mr.ROW_KEY), "validated")
+    write_table(rows.where(F.col("valid")).drop("valid", "reasons"), os.path.join(out_dir, "clean"))
+    write_table(rows.where(~F.col("valid")).drop("valid"), os.path.join(out_dir, "quarantine"))
 
 
 JOBS = {"score": score, "reports": reports, "catalog": catalog, "enrich": enrich, "api": api,
