@@ -1,3 +1,7 @@
+import math
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +98,54 @@ def test_api_profiles_match_brute_force(spark, data_dir):
                              topic=topic, score=lo if abs(lo) > hi else hi))
     got = sq.score_signed_profile_api(spark, data_dir)
     assert_same(got, want, ["ticker", "event_date", "company_name", "topic", "score"])
+
+
+def test_evidence_by_date_uses_rows_of_the_same_date(spark, data_dir):
+    ext, cat = brute.load(data_dir, "extractions"), brute.load(data_dir, "theme_catalog")
+    want = brute.by_date(ext, cat, "signed")
+    per = {}
+    for s in brute.scored_rows(ext, cat, "signed"):
+        per.setdefault((s["main_company"], s["article_date"], s["topic"]), []).append(s)
+    evidence = []
+    for c, d, t, score in zip(want.main_company, want.article_date, want.topic, want.score):
+        if score == 0:
+            evidence.append("")
+        else:
+            b = brute.best_row(per[(c, d, t)], score > 0)
+            evidence.append(brute.snippet(b["sentence"], b["extraction"]))
+    want["evidence"] = evidence
+    got = sq.evidence_by_date(spark, data_dir)
+    assert_same(got, want, ["main_company", "article_date", "topic", "score", "evidence"])
+
+
+def _calendar_day(text):
+    for pattern, layout in [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{2}/\d{2}/\d{4}", "%m/%d/%Y")]:
+        if re.fullmatch(pattern, text):
+            try:
+                return datetime.strptime(text, layout).date()
+            except ValueError:
+                return None
+    return None
+
+
+def test_exposure_drift_matches_brute_force(spark, data_dir):
+    ext, cat = brute.load(data_dir, "extractions"), brute.load(data_dir, "theme_catalog")
+    agg = brute.by_date(ext, cat, "signed")
+    vectors = {}
+    for c, d, t, score in zip(agg.main_company, agg.article_date, agg.topic, agg.score):
+        if _calendar_day(d) is not None:
+            vectors.setdefault(c, {}).setdefault(d, {})[t] = score
+    want = []
+    for c, by_date in vectors.items():
+        dates = sorted(by_date, key=lambda d: (_calendar_day(d), d))
+        for prev, cur in zip(dates, dates[1:]):
+            a, b = by_date[cur], by_date[prev]
+            dot = sum(a[t] * b.get(t, 0.0) for t in a)
+            na, nb = math.sqrt(sum(v * v for v in a.values())), math.sqrt(sum(v * v for v in b.values()))
+            want.append(dict(main_company=c, article_date=cur, prev_article_date=prev,
+                             n_themes=sum(v != 0 for v in a.values()),
+                             n_prev_themes=sum(v != 0 for v in b.values()),
+                             cosine_distance=1.0 - dot / (na * nb) if na > 0 and nb > 0 else None))
+    got = sq.exposure_drift(spark, data_dir)
+    assert_same(got, want, ["main_company", "article_date", "prev_article_date", "n_themes",
+                            "n_prev_themes", "cosine_distance"])

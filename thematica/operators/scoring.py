@@ -235,16 +235,17 @@ def best_sentences(scored: DataFrame) -> DataFrame:
             .agg(F.min_by("sentence", order).alias("best_sentence")))
 
 
-def extreme_snippets(scored: DataFrame) -> DataFrame:
-    """Per company and topic, the snippet of its highest and of its lowest row."""
+def extreme_snippets(scored: DataFrame, keys: tuple[str, ...] = ("main_company", "topic")) -> DataFrame:
+    """Per ``keys`` (company and topic unless given), the snippet of the highest
+    and of the lowest row."""
     row = F.struct("sentence", "extraction")
     high = F.struct((-F.col("row_score")).alias("s"), "report_file", "record_no")
     low = F.struct(F.col("row_score").alias("s"), "report_file", "record_no")
-    best = (scored.where(F.col("main_company").isNotNull())
-            .groupBy("main_company", "topic")
+    best = (scored.where(_not_null(list(keys)))
+            .groupBy(*keys)
             .agg(F.min_by(row, high).alias("_top"), F.min_by(row, low).alias("_bottom")))
     return best.select(
-        "main_company", "topic",
+        *keys,
         evidence_snippet(F.col("_top.sentence"), F.col("_top.extraction")).alias("top_snippet"),
         evidence_snippet(F.col("_bottom.sentence"), F.col("_bottom.extraction")).alias("bottom_snippet"))
 
@@ -303,6 +304,20 @@ def first_date_signed_scores(extractions: DataFrame, catalog: DataFrame,
             .select(*BATCH_GROUP, "topic", "score", evidence.alias("evidence")))
 
 
+def signed_scores_with_dated_evidence(extractions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Signed scores of every company and filing date, each with the snippet of
+    that date's highest (positive score) or lowest (negative score) row."""
+    topic_rows = materialize(extraction_topic_rows(extractions), "topic-rows")
+    scored = row_scores(topic_rows, catalog, PROFILES["signed"])
+    agg = score_extractions(extractions, catalog, "signed", topic_rows=topic_rows)
+    snippets = extreme_snippets(scored, ("main_company", "article_date", "topic"))
+    evidence = (F.when(F.col("score") > 0, F.col("top_snippet"))
+                .when(F.col("score") < 0, F.col("bottom_snippet"))
+                .otherwise(F.lit("")))
+    return (agg.join(snippets, [*BATCH_GROUP, "topic"], "left")
+            .select(*BATCH_GROUP, "topic", "score", evidence.alias("evidence")))
+
+
 def score_api(api: DataFrame, catalog: DataFrame, profile_name: str) -> DataFrame:
     """By-(ticker, event_date) aggregate of one profile over API events."""
     profile = PROFILES[profile_name]

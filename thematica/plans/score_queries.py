@@ -196,6 +196,47 @@ def score_changes_between_dates(spark: SparkSession, data_dir: str) -> DataFrame
                           "prev_score", (F.col("score") - F.col("prev_score")).alias("change"))
 
 
+def evidence_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed score of every company, filing date and theme with the sentence
+    piece that supports it on that date (not over all of the company's dates)."""
+    ext, cat = _inputs(spark, data_dir)
+    return sc.signed_scores_with_dated_evidence(ext, cat)
+
+
+def exposure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine distance between a company's signed theme vectors on consecutive
+    filing dates, to flag funds whose stated themes changed.
+
+    Signed scores may be negative, so the distance lies in [0, 2]; it is null
+    when either vector has no non-zero theme.  Dates are ordered as calendar
+    days (unreadable dates are left out).  Each (company, date) becomes one
+    row holding a sparse theme -> score map, at most one entry per catalog
+    topic, and a single window per company pairs it with the previous date,
+    so the window runs over dates, never over extraction rows.
+    """
+    agg = aggregate_signed_by_date(spark, data_dir).withColumn("day", calendar_day(F.col("article_date")))
+    entry = F.when(F.col("score") != 0, F.struct("topic", "score"))
+    vectors = (agg.where(F.col("day").isNotNull())
+               .groupBy("main_company", "article_date", "day")
+               .agg(F.map_from_entries(F.collect_list(entry)).alias("v")))
+    w = Window.partitionBy("main_company").orderBy("day", "article_date")
+    paired = (vectors.withColumn("prev_article_date", F.lag("article_date").over(w))
+              .withColumn("prev_v", F.lag("v").over(w))
+              .where(F.col("prev_article_date").isNotNull()))
+
+    def sum_squares(m):
+        return F.aggregate(F.map_values(m), F.lit(0.0), lambda acc, x: acc + x * x)
+
+    dot = F.aggregate(F.map_entries("v"), F.lit(0.0), lambda acc, e: acc + e["value"] * F.coalesce(
+        F.try_element_at(F.col("prev_v"), e["key"]), F.lit(0.0)))
+    aa, bb = sum_squares(F.col("v")), sum_squares(F.col("prev_v"))
+    distance = F.when((aa > 0) & (bb > 0), F.lit(1.0) - dot / (F.sqrt(aa) * F.sqrt(bb)))
+    return paired.select("main_company", "article_date", "prev_article_date",
+                         F.size("v").cast("long").alias("n_themes"),
+                         F.size("prev_v").cast("long").alias("n_prev_themes"),
+                         distance.alias("cosine_distance"))
+
+
 # Scopes each profile reads topic attributes from.
 PROFILE_SCOPE_COUNTS = {"event": "n_any", "section": "n_sentence", "peak": "n_sentence", "signed": "n_signed"}
 
