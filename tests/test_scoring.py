@@ -149,3 +149,55 @@ def test_exposure_drift_matches_brute_force(spark, data_dir):
     got = sq.exposure_drift(spark, data_dir)
     assert_same(got, want, ["main_company", "article_date", "prev_article_date", "n_themes",
                             "n_prev_themes", "cosine_distance"])
+
+
+def _signed_extreme(values):
+    hi, lo = max(values + [0.0]), min(values + [0.0])
+    return lo if abs(lo) > hi else hi
+
+
+def test_api_vs_batch_agreement_matches_brute_force(spark, data_dir):
+    ext, cat = brute.load(data_dir, "extractions"), brute.load(data_dir, "theme_catalog")
+    corpus, api = brute.load(data_dir, "fund_corpus"), brute.load(data_dir, "api_extractions")
+    names = brute.catalog_names(cat, "signed")
+    per_org = {}
+    for org, ticker in zip(corpus.organization_name, corpus.ticker):
+        if ticker is not None:
+            per_org.setdefault(org, set()).add(ticker)
+    ticker_of = {org: next(iter(ts)) for org, ts in per_org.items() if len(ts) == 1}
+
+    batch = {}
+    for c, d in zip(ext.main_company, ext.article_date):
+        if c in ticker_of and d is not None and _calendar_day(d) is not None:
+            batch.setdefault((ticker_of[c], _calendar_day(d)), {})
+    for s in brute.scored_rows(ext, cat, "signed"):
+        c, d = s["main_company"], s["article_date"]
+        if c in ticker_of and d is not None and _calendar_day(d) is not None:
+            batch[(ticker_of[c], _calendar_day(d))].setdefault(s["topic"], []).append(s["row_score"])
+
+    feed = {}
+    for r in api.drop_duplicates(["event_id"]).itertuples():
+        head = (r.event_date or "")[:10]
+        day = _calendar_day(head) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", head) else None
+        if r.ticker is None or day is None:
+            continue
+        g = feed.setdefault((r.ticker, day), {})
+        ok, keys = brute.api_topics(r.properties)
+        w = {"OS IS Investment Objective": 1.0, "OS IS short name": 1.0,
+             "OS IS Principle Strategy": 0.6}.get(r.event_name, 0.03)
+        w *= -1 if "prop_negation_event" in r.event_name.lower() else 1
+        for k in set(keys or []):
+            if k in names:
+                g.setdefault(names[k], []).append(w)
+
+    want = []
+    for t, day in set(batch) | set(feed):
+        for topic in names.values():
+            b = _signed_extreme(batch[(t, day)].get(topic, [])) if (t, day) in batch else None
+            a = _signed_extreme(feed[(t, day)].get(topic, [])) if (t, day) in feed else None
+            status = ("api_only" if b is None else "batch_only" if a is None
+                      else "agree" if abs(a - b) <= 1e-9 else "differ")
+            want.append(dict(ticker=t, day=day, topic=topic, batch_score=b, api_score=a,
+                             difference=None if a is None or b is None else a - b, status=status))
+    got = sq.api_vs_batch_agreement(spark, data_dir)
+    assert_same(got, want, ["ticker", "day", "topic", "batch_score", "api_score", "difference", "status"])

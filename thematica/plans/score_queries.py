@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thematica.functions.dates import calendar_day
+from thematica.functions.dates import calendar_day, iso_day_prefix
 from thematica.functions.text import is_blank
 from thematica.operators import scoring as sc
+from thematica.operators.enrichment import unambiguous_tickers
 from thematica.operators.markup_rows import ROW_KEY
 from thematica.session import materialize
 from thematica.sources import tables
@@ -76,6 +77,48 @@ def score_signed_profile_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return _api(spark, data_dir, "signed").select(*API_KEY, "score")
 
 
+def api_vs_batch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed score per ticker, calendar day and theme from the API feed next to
+    the one computed from the result files, to find feed gaps.
+
+    Result-file companies take their corpus ticker (names with more than one
+    ticker are left out); both sides are recomputed from row scores per
+    (ticker, day), so several companies or date spellings of one ticker and
+    day combine exactly.  ``status`` is ``api_only`` or ``batch_only`` when
+    one side has no such ticker and day, else ``agree`` or ``differ``.
+    """
+    ext, cat = _inputs(spark, data_dir)
+    signed = sc.PROFILES["signed"]
+    key = ["ticker", "day"]
+    tickers = (unambiguous_tickers(tables.fund_corpus(spark, data_dir, ["organization_name", "ticker"]))
+               .where(F.col("ticker").isNotNull()).withColumnRenamed("organization_name", "main_company"))
+
+    topic_rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
+    batch_rows = (sc.row_scores(topic_rows, cat, signed).join(tickers, "main_company")
+                  .withColumn("day", calendar_day(F.col("article_date"))))
+    batch_groups = (sc.batch_groups(ext).join(tickers, "main_company")
+                    .select("ticker", calendar_day(F.col("article_date")).alias("day"))
+                    .where(F.col("day").isNotNull()).distinct())
+    batch = sc.combine_scores(batch_rows, sc.dense_zeros(batch_groups, cat, signed.name, key), key, "signed")
+
+    api = tables.api_extractions(spark, data_dir)
+    api_rows = (sc.row_scores(sc.api_topic_rows(api), cat, signed)
+                .withColumn("day", iso_day_prefix(F.col("event_date"))))
+    api_groups = (api.select("ticker", iso_day_prefix(F.col("event_date")).alias("day"))
+                  .where(F.col("ticker").isNotNull() & F.col("day").isNotNull()).distinct())
+    feed = sc.combine_scores(api_rows, sc.dense_zeros(api_groups, cat, signed.name, key), key, "signed")
+
+    joined = batch.select(*key, "topic", F.col("score").alias("batch_score")).join(
+        feed.select(*key, "topic", F.col("score").alias("api_score")), [*key, "topic"], "full")
+    difference = F.col("api_score") - F.col("batch_score")
+    status = (F.when(F.col("batch_score").isNull(), F.lit("api_only"))
+              .when(F.col("api_score").isNull(), F.lit("batch_only"))
+              .when(F.abs(difference) <= 1e-9, F.lit("agree"))
+              .otherwise(F.lit("differ")))
+    return joined.select(*key, "topic", "batch_score", "api_score", difference.alias("difference"),
+                         status.alias("status"))
+
+
 def detail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row weighted topic scores of every batch profile, long and sparse."""
     ext, cat = _inputs(spark, data_dir)
