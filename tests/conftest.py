@@ -21,6 +21,11 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
