@@ -195,3 +195,34 @@ def api_topics(literal):
     if not isinstance(value, list) or not all(isinstance(d, dict) for d in value):
         return False, None
     return True, [k for d in value for k in d if isinstance(k, str) and k.startswith("topic_")]
+
+
+def company_exposures(ext: pd.DataFrame, cat: pd.DataFrame) -> dict:
+    """{company: {topic: signed exposure}} over all of a company's rows, non-zero only."""
+    per: dict = {}
+    for s in scored_rows(ext, cat, "signed"):
+        if s["main_company"] is not None:
+            per.setdefault((s["main_company"], s["topic"]), []).append(s["row_score"])
+    out: dict = {}
+    for (c, t), vals in per.items():
+        hi, lo = max(vals + [0.0]), min(vals + [0.0])
+        e = lo if abs(lo) > hi else hi
+        if e != 0:
+            out.setdefault(c, {})[t] = e
+    return out
+
+
+def ranked_neighbors(vectors: dict) -> dict:
+    """{company: [(cosine, other)] with cosine > 0, best first, ties by name}."""
+    norms = {c: math.sqrt(sum(x * x for x in v.values())) for c, v in vectors.items()}
+    ranked = {}
+    for a, va in vectors.items():
+        sims = []
+        for b, vb in vectors.items():
+            if a != b:
+                sim = sum(x * vb.get(t, 0.0) for t, x in va.items()) / (norms[a] * norms[b])
+                if sim > 1e-12:
+                    sims.append((sim, b))
+        sims.sort(key=lambda p: (-p[0], p[1]))
+        ranked[a] = sims
+    return ranked

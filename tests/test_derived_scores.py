@@ -192,35 +192,9 @@ def test_theme_cooccurrence(spark, data_dir):
     assert_same(mq.theme_cooccurrence(spark, data_dir), want, ["topic_a", "topic_b", "n_rows"])
 
 
-def _exposures(ext, cat):
-    per = {}
-    for s in brute.scored_rows(ext, cat, "signed"):
-        if s["main_company"] is not None:
-            per.setdefault((s["main_company"], s["topic"]), []).append(s["row_score"])
-    out = {}
-    for (c, t), vals in per.items():
-        hi, lo = max(vals + [0.0]), min(vals + [0.0])
-        e = lo if abs(lo) > hi else hi
-        if e != 0:
-            out.setdefault(c, {})[t] = e
-    return out
-
-
 def test_similar_companies_top5_is_exact(spark, data_dir):
     ext, cat = _inputs(data_dir)
-    vectors = _exposures(ext, cat)
-    norms = {c: math.sqrt(sum(x * x for x in v.values())) for c, v in vectors.items()}
-    ranked = {}
-    for a, va in vectors.items():
-        sims = []
-        for b, vb in vectors.items():
-            if a == b:
-                continue
-            sim = sum(x * vb.get(t, 0.0) for t, x in va.items()) / (norms[a] * norms[b])
-            if sim > 1e-12:
-                sims.append((sim, b))
-        sims.sort(key=lambda p: (-p[0], p[1]))
-        ranked[a] = sims
+    ranked = brute.ranked_neighbors(brute.company_exposures(ext, cat))
     got = rows_of(simq.similar_companies_top5(spark, data_dir), ["main_company", "rank", "neighbor", "similarity"])
     want_keys = {(a, i + 1) for a, sims in ranked.items() for i in range(min(5, len(sims)))}
     assert {(c, r) for c, r, _, _ in got} == want_keys

@@ -29,6 +29,13 @@ PAIR_SCHEMA = StructType([
     StructField("similarity", DoubleType()),
 ])
 DEFAULT_BLOCK = 2000
+# SimHash tables and target bucket size (in blocks) of the approximate search:
+# each company is compared with about TABLES x BUCKET_BLOCKS blocks of others.
+# Measured on sf0.1 exposures with 16-company blocks, 16 tables of 2-block
+# buckets return 98.8% of the exact top-5 neighbors (8 tables of 1-block
+# buckets: 79%).
+DEFAULT_TABLES = 16
+DEFAULT_BUCKET_BLOCKS = 2
 SIMILARITY_DIGITS = 12
 
 
@@ -123,18 +130,18 @@ def _projection_step(bit: int):
     return step
 
 
-def approx_top_k(weights: DataFrame, k: int = 5, tables: int = 8,
-                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def approx_top_k(weights: DataFrame, k: int = 5, tables: int = DEFAULT_TABLES,
+                 block_size: int = DEFAULT_BLOCK, bucket_blocks: int = DEFAULT_BUCKET_BLOCKS) -> DataFrame:
     """Approximate top k: compare only companies sharing a SimHash bucket in
     at least one of ``tables`` signatures.
 
-    Signatures get enough random-hyperplane bits for buckets of about one
-    block; with fewer companies than a block there is one bucket and the
-    result is exact.
+    Signatures get enough random-hyperplane bits for buckets of about
+    ``bucket_blocks`` blocks; with fewer companies than that there is one
+    bucket and the result is exact.
     """
     vectors = unit_vectors(weights)
     n = vectors.count()
-    bits = max(0, int(math.floor(math.log2(max(n, 1) / block_size))))
+    bits = max(0, int(math.floor(math.log2(max(n, 1) / (block_size * bucket_blocks)))))
     if bits == 0:
         tables = 1
     tagged = vectors.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))

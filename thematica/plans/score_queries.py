@@ -297,11 +297,22 @@ def profile_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("main_company").alias("n_companies"))
 
 
+# log2 of the HLL sketch's bucket count for approximate distinct counts.
+HLL_LG_BUCKETS = 14
+
+
 def approx_companies_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct companies carrying each theme."""
+    """HyperLogLog estimate of distinct companies carrying each theme.
+
+    Uses mergeable HLL sketches (2^14 buckets, about 0.8% relative standard
+    error) built map-side per theme.  Small cardinalities are kept as exact
+    hash lists inside the sketch, so rare themes are not hit by bucket
+    collisions the way a dense HyperLogLog would be.
+    """
     scored = signed_row_scores(spark, data_dir)
+    sketch = F.hll_sketch_agg("main_company", F.lit(HLL_LG_BUCKETS))
     return scored.groupBy("topic").agg(
-        F.approx_count_distinct("main_company", rsd=0.01).cast("double").alias("approx_companies"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_companies"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
