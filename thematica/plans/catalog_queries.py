@@ -18,6 +18,10 @@ CATALOG_SLOTS = [
 ]
 # An event mention: '<', optional T/R/U/E letters, 'EVENT_' and the rest of the token.
 MENTION = r"<[TRUE]*EVENT_[^ ]+"
+# Annotator rows per ranking bucket of the first-seen catalog, and the bucket
+# of event types whose first row number is null (ordered before all others).
+RANK_BUCKET_ROWS = 1 << 16
+NULL_BUCKET = -(1 << 63)
 # Bound on a vocabulary attached to every catalog line; vocabularies are fixed lists.
 MAX_VOCAB_ENTRIES = 100_000
 
@@ -44,19 +48,36 @@ def catalog_line(event_type: Column) -> Column:
     return F.concat(event_type, F.lit(", " + ", ".join(CATALOG_SLOTS)))
 
 
-def first_seen_catalog(mention_rows: DataFrame) -> DataFrame:
-    """Distinct event types ranked by first row and position of first mention.
+def first_seen_ranked(first: DataFrame) -> DataFrame:
+    """Catalog rows from one row per event type with ``first``: struct<row_no, position>.
 
-    The aggregate leaves one row per event type, a catalog-sized set, so the
-    final ranking runs over that small result.
+    The rank is the position in (row_no, position) order, computed per bucket
+    of RANK_BUCKET_ROWS consecutive row numbers and shifted by the number of
+    event types first seen in earlier buckets.  A bucket holds only the event
+    types first seen in its rows, and the offsets come from one count per
+    bucket, so no task sorts the whole catalog.  Positions within a row are
+    distinct, so the order is total and the ranks do not depend on the
+    partitioning.
     """
+    row_no = F.col("first.row_no")
+    bucketed = first.withColumn(
+        "_bucket", F.when(row_no.isNull(), F.lit(NULL_BUCKET))
+        .otherwise(F.floor(row_no / RANK_BUCKET_ROWS)).cast("long"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("_bucket").orderBy(row_no, F.col("first.position"))
+    return bucketed.join(offsets, "_bucket").select(
+        "event_type", row_no.alias("first_row_no"),
+        (F.col("_offset") + F.row_number().over(within)).cast("int").alias("rank"),
+        catalog_line(F.col("event_type")).alias("line"))
+
+
+def first_seen_catalog(mention_rows: DataFrame) -> DataFrame:
+    """Distinct event types ranked by first row and position of first mention."""
     first = mention_rows.groupBy("event_type").agg(
         F.min(F.struct("row_no", "position")).alias("first"))
-    w = Window.orderBy(F.col("first.row_no"), F.col("first.position"))
-    return first.select(
-        "event_type", F.col("first.row_no").alias("first_row_no"),
-        F.row_number().over(w).cast("int").alias("rank"),
-        catalog_line(F.col("event_type")).alias("line"))
+    return first_seen_ranked(first)
 
 
 def build_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ aggregates (min, max) are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from thematica.functions.dates import iso_day_prefix
 from thematica.operators import scoring as sc
-from thematica.plans.catalog_queries import catalog_line, mentions
+from thematica.plans.catalog_queries import first_seen_ranked, mentions
 
 LATE_AFTER_DAYS = 30
 MICROS_PER_DAY = 86_400 * 1_000_000
@@ -62,11 +62,7 @@ def event_catalog_stream(spark: SparkSession, source: str, schema: StructType, c
     first = mentions(rows).groupBy("event_type").agg(F.min(F.struct("row_no", "position")).alias("first"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = Window.orderBy(F.col("first.row_no"), F.col("first.position"))
-        ranked = batch.select("event_type", F.col("first.row_no").alias("first_row_no"),
-                              F.row_number().over(w).cast("int").alias("rank"),
-                              catalog_line(F.col("event_type")).alias("line"))
-        ranked.write.mode("overwrite").parquet(table)
+        first_seen_ranked(batch).write.mode("overwrite").parquet(table)
 
     return _start(first, write, checkpoint, available_now)
 
