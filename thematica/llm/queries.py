@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thematica.llm.jaccard import near_duplicate_components
 from thematica.llm.language import fit_language_network, predict_language
 from thematica.llm.packing import pack
 from thematica.llm.quality import quality_report
@@ -56,3 +57,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word shingles."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"))
