@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BANDS = 44
 ROWS_PER_BAND = 4
-REGION_MEMBERS = 512
+REGION_SHINGLES = 2_000_000
 CELL_MEMBERS = 24
 _SLACK = 1e-9
 
@@ -121,8 +121,8 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _regions(keys: DataFrame) -> DataFrame:
-    """(key, node, pivot, members) for keys that two or more nodes share; keys has (node, keys)."""
-    rows = keys.select("node", F.explode("keys").alias("key"))
+    """(key, node, size, pivot, members) for keys that two or more nodes share; keys has (node, size, keys)."""
+    rows = keys.select("node", "size", F.explode("keys").alias("key"))
     shared = (rows.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
               .where(F.col("members") > 1))
     return materialize(rows.join(shared, "key"), "regions")
@@ -195,8 +195,12 @@ def join_region(sets: list[np.ndarray], component: np.ndarray) -> list[tuple[int
     return sorted(links)
 
 
-def _region_links(regions: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Links inside regions of bounded size; regions with the same members are joined once."""
+def _region_links(regions: DataFrame, sets: DataFrame, most: int) -> DataFrame:
+    """Links of the members outside a region's main component.
+
+    A main component of more than ``most`` shingles is dealt out in chunks,
+    each of which meets all members outside it.
+    """
     def joined(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
         sets_here = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
@@ -204,11 +208,11 @@ def _region_links(regions: DataFrame, sets: DataFrame, components: DataFrame) ->
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
-    members = (regions.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-               .select("nodes").distinct()
-               .select(F.xxhash64("nodes").alias("region"), F.explode("nodes").alias("node")))
-    rows = members.join(_labelled(sets, components), "node")
-    return rows.groupBy("region").applyInArrow(joined, "a long, b long")
+    chunks = (F.floor(F.col("inside") / most) + 1).cast("int")
+    own = F.array(F.pmod(F.xxhash64("node"), chunks).cast("int"))
+    chunk = F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)
+    rows = regions.select("key", "node", "component", F.explode(chunk).alias("chunk")).join(sets, "node")
+    return rows.groupBy("key", "chunk").applyInArrow(joined, "a long, b long")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -231,28 +235,39 @@ def _divided(regions: DataFrame, sets: DataFrame, level: int) -> DataFrame:
     fresh = sets.join(regions.select("node").distinct(), "node").select("node", "shingles") \
         .mapInArrow(keyed, "node long, fresh array<long>")
     return _regions(regions.join(fresh, "node").select(
-        "node", F.transform("fresh", lambda k: F.xxhash64(F.col("key"), k)).alias("keys")))
+        "node", "size", F.transform("fresh", lambda k: F.xxhash64(F.col("key"), k)).alias("keys")))
 
 
 def _unsettled(regions: DataFrame, components: DataFrame) -> DataFrame:
-    """Regions of three or more members that are not yet one component."""
-    larger = regions.where(F.col("members") > 2)
-    apart = (_labelled(larger.select("key", "node"), components).groupBy("key")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("key"))
-    return larger.join(apart, "key")
+    """Regions of three or more members that are not one component yet, equal ones once.
 
-
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    Adds the component of each member and of the pivot (main), and how many
+    shingles lie inside and outside the main component.
+    """
+    main = components.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
+    named = (_labelled(regions.where("members > 2"), components).join(main, "pivot", "left")
+             .withColumn("main", F.coalesce("main", "pivot")))
+    outside = F.when(F.col("component") != F.col("main"), F.col("size")).otherwise(0)
+    members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", "size")))
+    apart = (named.groupBy("key").agg(members.alias("same"), F.sum(outside).alias("outside"),
+                                      F.sum(F.col("size") - outside).alias("inside"))
+             .where("outside > 0").groupBy("same")
+             .agg(F.min("key").alias("key"), F.first("outside").alias("outside"), F.first("inside").alias("inside")))
+    return named.join(apart.drop("same"), "key")
+
+
+def near_duplicate_components(docs: DataFrame, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Component of each document under links of Jaccard similarity 0.8 or more.
 
     Columns: doc_id, n_shingles, component_id (the smallest doc_id reachable
     by links).  A null or empty text, or one without words, links to nothing.
-    Repeated ids count as one document with several texts.
+    Repeated ids count as one document with several texts.  ``region_shingles``
+    bounds what one task joins at a time.
     """
     signatures = materialize(_signatures(docs), "signatures")
     nodes = signatures.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+        F.first("keys").alias("keys"))
     regions = _regions(nodes)
     involved = nodes.select("node", "doc_id").join(regions.select("node").distinct(), "node")
     sets = materialize(_sets(docs, involved), "shingles")
@@ -260,9 +275,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     components = connected_components(links)
     level = 0
     while not (open_regions := materialize(_unsettled(regions, components), "regions")).isEmpty():
-        small = open_regions.where(F.col("members") <= REGION_MEMBERS)
-        large = open_regions.where(F.col("members") > REGION_MEMBERS)
-        links = _region_links(small, sets, components)
+        small = open_regions.where(F.col("outside") <= region_shingles)
+        large = open_regions.where(F.col("outside") > region_shingles)
+        links = _region_links(small, sets, region_shingles)
         divided = not large.isEmpty()
         if divided:
             level += 1
