@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thematica.llm.jaccard import near_duplicate_components
 from thematica.llm.language import fit_language_network, predict_language
 from thematica.llm.packing import pack
+from thematica.llm.personal import personal_data_report
 from thematica.llm.quality import quality_report
 from thematica.llm.secrets import secret_report
 from thematica.llm.toxicity import fit_lexicon, score_toxicity
@@ -62,3 +63,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their word shingles."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that give it away."""
+    return personal_data_report(read_table(spark, data_dir, "documents"))
