@@ -12,6 +12,7 @@ from thematica.llm.packing import pack
 from thematica.llm.personal import personal_data_report
 from thematica.llm.quality import quality_report
 from thematica.llm.secrets import secret_report
+from thematica.llm.substrings import repeated_string_report
 from thematica.llm.toxicity import fit_lexicon, score_toxicity
 from thematica.llm.urls import UrlRule, judge_urls
 from thematica.sources.tables import read_table
@@ -68,3 +69,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, with the words that give it away."""
     return personal_data_report(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long strings that occurred earlier."""
+    return repeated_string_report(read_table(spark, data_dir, "documents"))
