@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thematica.llm.decontamination import benchmark_matches
 from thematica.llm.jaccard import near_duplicate_components
 from thematica.llm.language import fit_language_network, predict_language
 from thematica.llm.packing import pack
@@ -74,3 +75,8 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long strings that occurred earlier."""
     return repeated_string_report(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, word for word or reworded."""
+    return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
