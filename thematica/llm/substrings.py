@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from thematica.llm.textblocks import Block, blocks, mix, span_hashes
 
 WINDOW = 100
-SAMPLE_BYTES = 32
+SAMPLE_BYTES = 48
 _PLACES = WINDOW - SAMPLE_BYTES + 1
 _PLACE_BITS = np.uint64(31)
 _PLACE_MASK = np.uint64((1 << 31) - 1)
@@ -145,9 +145,8 @@ def mark_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = source.join(marked, ["order", "version"], "left")
     windows = (texts.where(F.size("open") > 0).select("order", "version", "text", "open")
                .mapInArrow(_single_windows, "order long, version long, first int, content long"))
-    earliest = windows.groupBy("content").agg(F.min(F.struct("order", "version", "first")).alias("earliest"),
-                                              F.count("*").alias("found")).where("found > 1")
-    later = (windows.join(earliest, "content").where(F.struct("order", "version", "first") != F.col("earliest"))
+    earlier = Window.partitionBy("content").orderBy("order", "version", "first")
+    later = (windows.withColumn("rank", F.rank().over(earlier)).where("rank > 1")
              .groupBy("order", "version")
              .agg(F.collect_set(F.struct("first", F.lit(0).alias("more"))).alias("single")))
     return texts.join(later, ["order", "version"], "left").select("doc_id", "text", "repeated", "single")
