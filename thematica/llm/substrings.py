@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thematica.llm.textblocks import Block, blocks, mix, span_hashes
+from thematica.session import materialize
 
 WINDOW = 100
 SAMPLE_BYTES = 48
@@ -142,6 +143,7 @@ def mark_repeated_strings(docs: DataFrame) -> DataFrame:
     marked = (ranked.where("rank > 1 or differs").groupBy("order", "version")
               .agg(F.collect_set(F.when(F.col("rank") > 1, span)).alias("repeated"),
                    F.collect_set(F.when(F.col("rank") == 1, span)).alias("open")))
+    marked = materialize(marked, "repeated-runs")
     texts = source.join(marked, ["order", "version"], "left")
     windows = (texts.where(F.size("open") > 0).select("order", "version", "text", "open")
                .mapInArrow(_single_windows, "order long, version long, first int, content long"))
