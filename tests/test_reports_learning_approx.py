@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same, rows_of
-from thematica.operators import similarity as sim
 from thematica.plans import api_queries as aq
 from thematica.plans import catalog_queries as cq
 from thematica.plans import corpus_queries as co
@@ -173,18 +172,13 @@ def _recall(got_pairs, ranked):
 def test_approx_similar_companies_recall(spark, large_dir):
     ext, cat = brute.load(large_dir, "extractions"), brute.load(large_dir, "theme_catalog")
     ranked = brute.ranked_neighbors(brute.company_exposures(ext, cat))
-    weights = sq.company_theme_exposure(spark, large_dir).select(
-        "main_company", "topic", F.col("exposure").alias("weight"))
-    # Small blocks force several SimHash buckets, so the bucketed path is exercised.
-    for got_df in [simq.approx_similar_companies(spark, large_dir), sim.approx_top_k(weights, k=5, block_size=16)]:
-        rows = rows_of(got_df, ["main_company", "neighbor", "similarity"])
-        got = {}
-        for c, b, s in rows:
-            got.setdefault(c, set()).add(b)
-            assert s > 0
-            assert abs(s - dict((n, x) for x, n in ranked[c])[b]) < 1e-9
-        assert all(len(v) <= 5 for v in got.values())
-        assert _recall(got, ranked) >= 0.9
+    got = {}
+    for c, b, s in rows_of(simq.approx_similar_companies(spark, large_dir), ["main_company", "neighbor", "similarity"]):
+        got.setdefault(c, set()).add(b)
+        assert s > 0
+        assert abs(s - dict((n, x) for x, n in ranked[c])[b]) < 1e-9
+    assert all(len(v) <= 5 for v in got.values())
+    assert _recall(got, ranked) >= 0.9
 
 
 def test_polarity_classifier_held_out_accuracy(spark, large_dir):

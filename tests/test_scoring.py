@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same
-from thematica.operators import scoring as sc
+
 from thematica.plans import markup_queries as mq
 from thematica.plans import score_queries as sq
 
@@ -48,15 +48,6 @@ def test_profiles_match_brute_force(spark, data_dir, profile, query):
     assert_same(query(spark, data_dir), want, cols)
 
 
-def test_dense_scores_with_a_bucketed_catalog(spark, data_dir, monkeypatch):
-    # Force the path taken by catalogs too large to attach to every group.
-    monkeypatch.setattr(sc, "MAX_INLINE_TOPICS", 2)
-    ext, cat = brute.load(data_dir, "extractions"), brute.load(data_dir, "theme_catalog")
-    want = brute.by_date(ext, cat, "event")
-    assert_same(sq.score_event_profile(spark, data_dir), want,
-                ["main_company", "article_date", "topic", "score", "raw_score"])
-
-
 def test_signed_profile_first_date_and_snippets(spark, data_dir):
     ext, cat = brute.load(data_dir, "extractions"), brute.load(data_dir, "theme_catalog")
     want = brute.signed_first_date(ext, cat)

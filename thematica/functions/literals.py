@@ -37,10 +37,14 @@ def topic_keys_of(literal: str | None) -> tuple[bool, list[str] | None]:
 
 
 @pandas_udf(PROPERTIES_TYPE)
-def parse_properties(literals: pd.Series) -> pd.DataFrame:
+def _parse(literals: pd.Series) -> pd.DataFrame:
     parsed, keys = [], []
     for value in literals:
         ok, found = topic_keys_of(None if value is None or value is pd.NA else value)
         parsed.append(ok)
         keys.append(found)
     return pd.DataFrame({"parsed": parsed, "topic_keys": keys})
+
+
+# Spark would otherwise parse again for each filter on the result.
+parse_properties = _parse.asNondeterministic()

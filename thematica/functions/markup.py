@@ -84,4 +84,5 @@ def markup_elements(prefixes: tuple[str, ...] = ("TRUEEVENT",)):
             elements.append(found)
         return pd.DataFrame({"status": statuses, "elements": elements})
 
-    return _parse
+    # Spark would otherwise parse again for each filter on the result.
+    return _parse.asNondeterministic()

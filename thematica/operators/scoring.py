@@ -28,9 +28,6 @@ from thematica.functions.text import evidence_snippet, unicode_trim
 from thematica.operators.markup_rows import ROW_KEY, parsed_rows, topic_summary_array
 from thematica.session import materialize, spread
 
-# Largest exported catalog whose topic names are attached to every group as
-# one array when scores are made dense; larger catalogs are joined in buckets.
-MAX_INLINE_TOPICS = 10_000
 # Profile weights.  Event profile: every hit counts 5, times 0.2 for event types
 # naming a catch rule and times 2 for forecasts.
 EVENT_HIT_WEIGHT = 5.0
@@ -177,24 +174,13 @@ def dense_zeros(groups: DataFrame, catalog: DataFrame, profile: str, keys: list[
                 carry: list[str] | None = None) -> DataFrame:
     """A zero score for every group and exported topic of the profile.
 
-    The output is groups x exported topics by definition.  A catalog of at
-    most MAX_INLINE_TOPICS topic names becomes one array (a scalar subquery,
-    evaluated once) that every group explodes, so no join is planned.  A
-    larger catalog is spread over hash buckets of about MAX_INLINE_TOPICS
-    names; each group is repeated once per bucket and equi-joined with it, so
-    neither side has to fit in one task.
+    The output is groups x exported topics by definition.  The topic names
+    become one array (a scalar subquery, evaluated once) that every group
+    explodes, so no join is planned.
     """
-    names = exported_topics(catalog, profile).select("topic").distinct()
-    cols = [*keys, "topic", F.lit(0.0).alias("row_score"), *(carry or [])]
-    n_topics = names.count()
-    if n_topics <= MAX_INLINE_TOPICS:
-        topics = names.select(F.collect_list("topic")).scalar()
-        return groups.select(*keys, *(carry or []), F.explode(topics).alias("topic")).select(*cols)
-    n_buckets = -(-n_topics // MAX_INLINE_TOPICS)
-    bucketed = names.withColumn("_bucket", F.pmod(F.xxhash64("topic"), F.lit(n_buckets)))
-    repeated = groups.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                 F.lit(n_buckets - 1).cast("long"))))
-    return repeated.join(bucketed, "_bucket").select(*cols)
+    topics = exported_topics(catalog, profile).select(F.collect_set("topic")).scalar()
+    return (groups.select(*keys, *(carry or []), F.explode(topics).alias("topic"))
+            .select(*keys, "topic", F.lit(0.0).alias("row_score"), *(carry or [])))
 
 
 def _not_null(keys: list[str]) -> Column:
@@ -340,7 +326,7 @@ def signed_scores_with_dated_evidence(extractions: DataFrame, catalog: DataFrame
 def score_api(api: DataFrame, catalog: DataFrame, profile_name: str) -> DataFrame:
     """By-(ticker, event_date) aggregate of one profile over API events."""
     profile = PROFILES[profile_name]
-    scored = row_scores(api_topic_rows(api), catalog, profile)
+    scored = row_scores(materialize(api_topic_rows(api), "api-topic-rows"), catalog, profile)
     carry = ["company_name"]
     zeros = dense_zeros(api_groups(api), catalog, profile.name, API_GROUP, carry)
     agg = combine_scores(scored, zeros, API_GROUP, profile.combine, carry)

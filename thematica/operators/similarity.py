@@ -23,19 +23,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from thematica.session import materialize
+
 PAIR_SCHEMA = StructType([
     StructField("main_company", StringType()),
     StructField("neighbor", StringType()),
     StructField("similarity", DoubleType()),
 ])
 DEFAULT_BLOCK = 2000
-# SimHash tables and target bucket size (in blocks) of the approximate search:
-# each company is compared with about TABLES x BUCKET_BLOCKS blocks of others.
-# Measured on sf0.1 exposures with 16-company blocks, 16 tables of 2-block
-# buckets return 98.8% of the exact top-5 neighbors (8 tables of 1-block
-# buckets: 79%).
+# SimHash tables and target bucket size of the approximate search: each company
+# is compared with about TABLES x BUCKET_COMPANIES others at every data size.
 DEFAULT_TABLES = 16
-DEFAULT_BUCKET_BLOCKS = 2
+BUCKET_COMPANIES = 32
 SIMILARITY_DIGITS = 12
 
 
@@ -59,13 +58,17 @@ def _matrix(frame: pd.DataFrame, index: dict) -> np.ndarray:
 
 
 def _best(names_a, names_b, sims: np.ndarray, k: int, same: bool) -> list[tuple]:
-    out = []
-    for i, name in enumerate(names_a):
-        cand = [(round(float(s), SIMILARITY_DIGITS), names_b[j]) for j, s in enumerate(sims[i])
-                if s > 0 and not (same and names_b[j] == name)]
-        cand.sort(key=lambda c: (-c[0], c[1]))
-        out += [(name, nb, s) for s, nb in cand[:k]]
-    return out
+    """The k best positive similarities of each row, ties by name."""
+    sims = np.round(sims, SIMILARITY_DIGITS)
+    if same:
+        np.fill_diagonal(sims, 0)
+    least = np.partition(sims, -k, axis=1)[:, -k] if sims.shape[1] > k else np.zeros(len(sims))
+    row, column = np.nonzero((sims >= least[:, None]) & (sims > 0))
+    name_order = np.argsort(np.argsort(np.array(names_b, dtype=object)))
+    order = np.lexsort((name_order[column], -sims[row, column], row))
+    row, column = row[order], column[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return [(names_a[i], names_b[j], float(sims[i, j])) for i, j in zip(row[kept], column[kept])]
 
 
 def _pair_topk(k: int):
@@ -109,7 +112,7 @@ def _block_pairs(vectors: DataFrame, group: list[str], n_blocks) -> DataFrame:
 
 def exact_top_k(weights: DataFrame, k: int = 5, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Exact k most cosine-similar companies (similarity > 0) per company."""
-    vectors = unit_vectors(weights)
+    vectors = materialize(unit_vectors(weights), "exposures")
     n = vectors.count()
     n_blocks = max(1, math.ceil(n / block_size))
     vectors = vectors.withColumn("block", F.pmod(F.xxhash64("main_company"), F.lit(n_blocks)).cast("int"))
@@ -131,19 +134,16 @@ def _projection_step(bit: int):
 
 
 def approx_top_k(weights: DataFrame, k: int = 5, tables: int = DEFAULT_TABLES,
-                 block_size: int = DEFAULT_BLOCK, bucket_blocks: int = DEFAULT_BUCKET_BLOCKS) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK, bucket_companies: int = BUCKET_COMPANIES) -> DataFrame:
     """Approximate top k: compare only companies sharing a SimHash bucket in
     at least one of ``tables`` signatures.
 
     Signatures get enough random-hyperplane bits for buckets of about
-    ``bucket_blocks`` blocks; with fewer companies than that there is one
-    bucket and the result is exact.
+    ``bucket_companies`` companies; a larger bucket is compared in blocks.
     """
-    vectors = unit_vectors(weights)
+    vectors = materialize(unit_vectors(weights), "exposures")
     n = vectors.count()
-    bits = max(0, int(math.floor(math.log2(max(n, 1) / (block_size * bucket_blocks)))))
-    if bits == 0:
-        tables = 1
+    bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_companies))))
     tagged = vectors.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
     entries = F.arrays_zip(F.col("topics").alias("t"), F.col("values").alias("v"))
     signature = F.lit(0)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from thematica.functions.shingles import shingle_signature
 from thematica.functions.text import unicode_trim
+from thematica.operators.components import connected_components
 from thematica.session import materialize, spread
 
-MAX_ROUNDS = 100
 SHINGLE_WORDS = 5
 # MinHash banding: BANDS bands of ROWS_PER_BAND hashes.  A pair at Jaccard 0.8
 # shares a band with probability 1 - (1 - 0.8**5)**15 > 0.997; at 0.5, 0.38.
@@ -21,32 +21,18 @@ def text_components(corpus: DataFrame) -> DataFrame:
     """Organizations linked by identical (trimmed) filing texts, grouped into
     connected components: organization_name, group_id (smallest name), group_size.
 
-    Min-label propagation over the organization-text graph: each round every
-    text takes the smallest label of its organizations and every organization
-    the smallest label of its texts.  Labels are written after each round, so
-    lineage stays one round deep.
+    Every organization of a text is linked to the text's smallest one.
     """
     texts = (corpus.where(F.col("article_text").isNotNull())
              .select("organization_name", F.sha2(unicode_trim(F.col("article_text")), 256).alias("text_key"))
              .distinct())
-    shared = (texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).select("text_key"))
-    edges = materialize(texts.join(shared, "text_key"), "text-edges")
-    labels = materialize(edges.select("organization_name").distinct()
-                         .withColumn("label", F.col("organization_name")), "text-labels")
-    for _ in range(MAX_ROUNDS):
-        per_text = edges.join(labels, "organization_name").groupBy("text_key").agg(
-            F.min("label").alias("label"))
-        updated = edges.join(per_text, "text_key").groupBy("organization_name").agg(
-            F.min("label").alias("label"))
-        updated = materialize(updated, "text-labels")
-        changed = (updated.alias("n").join(labels.alias("o"), "organization_name")
-                   .where(F.col("n.label") != F.col("o.label")).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("text groups did not converge")
+    first = (texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("_n"), F.min("organization_name").alias("b"))
+             .where(F.col("_n") >= 2).drop("_n"))
+    edges = materialize(texts.join(first, "text_key").select(F.col("organization_name").alias("a"), "b"), "text-edges")
+    components = connected_components(edges).withColumnRenamed("node", "organization_name")
+    labels = (edges.select(F.col("a").alias("organization_name")).distinct()
+              .join(components, "organization_name", "left")
+              .select("organization_name", F.coalesce("component", "organization_name").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "organization_name", F.col("label").alias("group_id"), "group_size")

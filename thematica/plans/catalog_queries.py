@@ -23,7 +23,6 @@ MENTION = r"<[TRUE]*EVENT_[^ ]+"
 RANK_BUCKET_ROWS = 1 << 16
 NULL_BUCKET = -(1 << 63)
 # Bound on a vocabulary attached to every catalog line; vocabularies are fixed lists.
-MAX_VOCAB_ENTRIES = 100_000
 
 
 def mention_name(token: Column) -> Column:
@@ -100,32 +99,20 @@ def event_type_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("organization_name").alias("n_organizations"))
 
 
-def vocab_map(vocab: DataFrame) -> Column:
-    """Literal map vocab -> entities in position order.
-
-    Vocabularies are fixed lists; their size is checked before they are
-    inlined into the plan.
-    """
-    n = vocab.count()
-    if n > MAX_VOCAB_ENTRIES:
-        raise ValueError(f"entity vocabulary has {n} entries, more than {MAX_VOCAB_ENTRIES}")
-    per_vocab = (vocab.groupBy("vocab")
-                 .agg(F.array_sort(F.collect_list(F.struct("position", "entity"))).alias("e"))
-                 .select("vocab", F.transform("e", lambda x: x["entity"]).alias("entities"))
-                 .collect())
-    pairs = []
-    for row in sorted(per_vocab, key=lambda r: r["vocab"]):
-        pairs += [F.lit(row["vocab"]), F.array(*[F.lit(e) for e in row["entities"]])]
-    return F.create_map(*pairs)
+def vocabularies(vocab: DataFrame) -> Column:
+    """One array of (vocab, entities in position order), as a scalar subquery."""
+    per_vocab = vocab.groupBy("vocab").agg(
+        F.array_sort(F.collect_list(F.struct("position", "entity"))).alias("e"))
+    return per_vocab.select(F.collect_list(F.struct("vocab", F.col("e.entity").alias("entities")))).scalar()
 
 
 def extend_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank catalog line extended with each entity vocabulary, no repeats."""
     lines = tables.event_type_lines(spark, data_dir).where(~F.col("line").rlike(r"^(?U)\s*$"))
-    vocabs = vocab_map(tables.entity_vocab(spark, data_dir))
+    vocabs = vocabularies(tables.entity_vocab(spark, data_dir))
     parts = F.filter(F.transform(F.split("line", ","), lambda p: unicode_trim(p)), lambda p: p != "")
     per_vocab = lines.select("catalog_file", "line_no", parts.alias("parts"),
-                             F.explode(vocabs).alias("vocab", "entities"))
+                             F.inline(vocabs))
     items = F.array_distinct(F.concat("parts", "entities"))
     return per_vocab.select(
         "vocab", "catalog_file", "line_no", items[0].alias("event_type"), items.alias("items"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,15 +36,18 @@ def build_session(master: str | None = None, app_name: str = "thematica",
 def shared_dir(spark: SparkSession) -> str:
     """Folder for job state and intermediate tables.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when that setting is absent (local runs and tests) a fresh local
-    folder is created and registered as the checkpoint directory.
+    This is the shared folder named by ``spark.checkpoint.dir``, or else the
+    checkpoint directory set on the context.  A fresh local folder is made
+    only in local mode, where all tasks see it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="thematica-")
         spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
