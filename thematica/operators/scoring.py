@@ -105,17 +105,19 @@ def _weights(event_type: Column, flag_text: Column) -> list[Column]:
     ]
 
 
-def extraction_topic_rows(extractions: DataFrame, dedupe: bool = True) -> DataFrame:
+def extraction_topic_rows(extractions: DataFrame, dedupe: bool = True, with_text: bool = True) -> DataFrame:
     """One row per distinct extraction row and hit topic, with every profile's
     count and weight.  Copies of a delivered row are removed here unless
-    ``dedupe`` is off (for consumers whose aggregates ignore copies)."""
+    ``dedupe`` is off (for consumers whose aggregates ignore copies).  Without
+    ``with_text`` a hash stands for the row's texts, so they are not shuffled."""
+    texts = ["extraction", "sentence", "polarity"]
     rows = parsed_rows(extractions, BATCH_GROUP + ["event_type", "sentence", "polarity"])
     exploded = rows.select(
-        *ROW_KEY, *BATCH_GROUP, "extraction", "sentence", "polarity",
+        *ROW_KEY, *BATCH_GROUP, *(texts if with_text else [F.xxhash64(*texts).alias("text_hash")]),
         *_weights(F.col("event_type"), F.col("annotated_sentence")),
         F.explode(topic_summary_array(F.col("hits"))).alias("t"))
     out = exploded.select(
-        *ROW_KEY, *BATCH_GROUP, "extraction", "sentence", "polarity",
+        *ROW_KEY, *BATCH_GROUP, *(texts if with_text else ["text_hash"]),
         "w_event", "w_section", "w_peak", "w_signed",
         F.col("t.topic").alias("catalog_topic"),
         F.col("t.n_any").cast("double").alias("n_any"),
@@ -266,22 +268,23 @@ def api_groups(api: DataFrame) -> DataFrame:
 
 
 def score_extractions(extractions: DataFrame, catalog: DataFrame, profile_name: str,
-                      topic_rows: DataFrame | None = None) -> DataFrame:
+                      topic_rows: DataFrame | None = None, with_evidence: bool = True) -> DataFrame:
     """By-date aggregate of one profile over extraction rows.
 
     Returns main_company, article_date, topic and ``raw_score`` + ``score``
     (event, section) or ``score`` (peak, signed), plus ``evidence`` for the
-    section and peak profiles.
+    section and peak profiles unless ``with_evidence`` is off.
     """
     profile = PROFILES[profile_name]
+    sentences = with_evidence and profile.evidence == "sentence"
     if topic_rows is None:
-        topic_rows = materialize(extraction_topic_rows(extractions), "topic-rows")
+        topic_rows = materialize(extraction_topic_rows(extractions, with_text=sentences), "topic-rows")
     scored = row_scores(topic_rows, catalog, profile)
     zeros = dense_zeros(batch_groups(extractions), catalog, profile.name, BATCH_GROUP)
     agg = combine_scores(scored, zeros, BATCH_GROUP, profile.combine)
     if profile.normalize:
         agg = minmax_by_topic(agg)
-    if profile.evidence == "sentence":
+    if sentences:
         agg = (agg.join(best_sentences(scored), ["main_company", "topic"], "left")
                .withColumn("evidence", F.when(F.col("score") > 0, F.col("best_sentence"))
                            .otherwise(F.lit("")))
@@ -323,10 +326,13 @@ def signed_scores_with_dated_evidence(extractions: DataFrame, catalog: DataFrame
             .select(*BATCH_GROUP, "topic", "score", evidence.alias("evidence")))
 
 
-def score_api(api: DataFrame, catalog: DataFrame, profile_name: str) -> DataFrame:
+def score_api(api: DataFrame, catalog: DataFrame, profile_name: str,
+              topic_rows: DataFrame | None = None) -> DataFrame:
     """By-(ticker, event_date) aggregate of one profile over API events."""
     profile = PROFILES[profile_name]
-    scored = row_scores(materialize(api_topic_rows(api), "api-topic-rows"), catalog, profile)
+    if topic_rows is None:
+        topic_rows = materialize(api_topic_rows(api), "api-topic-rows")
+    scored = row_scores(topic_rows, catalog, profile)
     carry = ["company_name"]
     zeros = dense_zeros(api_groups(api), catalog, profile.name, API_GROUP, carry)
     agg = combine_scores(scored, zeros, API_GROUP, profile.combine, carry)

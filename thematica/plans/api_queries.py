@@ -31,6 +31,19 @@ def clean_api_events(api: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def merge_events(stored: DataFrame | None, delivered: DataFrame) -> DataFrame:
+    """Stored and newly delivered events, one row per event_id: the last received,
+    the new one if both came at the same time.  Events without an id stay if they differ."""
+    if stored is None:
+        return delivered
+    both = stored.withColumn("_load", F.lit(0)).unionByName(delivered.withColumn("_load", F.lit(1)))
+    row = F.struct(*delivered.columns)
+    anonymous = F.when(F.col("event_id").isNull(), F.to_json(row))
+    newest = both.groupBy("event_id", anonymous.alias("_row")).agg(
+        F.max_by(row, F.struct("received_at", "_load")).alias("event"))
+    return newest.select("event.*")
+
+
 def ingest_api_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API feed as a clean table: one row per event, typed day, topic keys."""
     return clean_api_events(tables.api_extractions(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thematica.operators import reports as rp
 from thematica.operators import scoring as sc
-from thematica.sources.batchlog import BatchLog
+from thematica.sources.batchlog import BatchLog, read_latest
 from thematica.sources.reports import scan_reports
 
 KEY = ["main_company", "article_date", "topic"]
@@ -22,7 +22,7 @@ KEY = ["main_company", "article_date", "topic"]
 def _batch_profile(batch: DataFrame, catalog: DataFrame, profile_name: str) -> DataFrame:
     """Dense per-group aggregate of one profile over the batch's distinct rows."""
     profile = sc.PROFILES[profile_name]
-    scored = sc.row_scores(sc.extraction_topic_rows(batch), catalog, profile)
+    scored = sc.row_scores(sc.extraction_topic_rows(batch, with_text=False), catalog, profile)
     zeros = sc.dense_zeros(sc.batch_groups(batch), catalog, profile.name, sc.BATCH_GROUP)
     if profile.combine == "signed":
         data = scored.where(F.col("main_company").isNotNull() & F.col("article_date").isNotNull())
@@ -37,12 +37,7 @@ def _apply(spark: SparkSession, batch: DataFrame, store: str, merge) -> bool:
     files = fresh.select("report_file").distinct()
     if files.isEmpty():
         return False
-    current_path = log.latest_path()
-    current = spark.read.parquet(current_path) if current_path else None
-    merged = merge(fresh, current)
-    path = log.new_folder("state")
-    merged.write.parquet(path)
-    log.commit(log.next_batch_id(), files, path)
+    log.commit(log.write(merge(fresh, log.latest()), files))
     return True
 
 
@@ -61,8 +56,7 @@ def apply_signed_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame
 
 def signed_scores(spark: SparkSession, store: str) -> DataFrame:
     """The stored signed scores: the extreme with the larger magnitude, ties positive."""
-    path = BatchLog(spark, store).latest_path()
-    state = spark.read.parquet(path)
+    state = read_latest(spark, store)
     score = F.when(F.abs("lo") > F.col("hi"), F.col("lo")).otherwise(F.col("hi"))
     return state.select(*KEY, score.alias("score"))
 
@@ -81,8 +75,7 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
 
 def event_scores(spark: SparkSession, store: str) -> DataFrame:
     """Stored event-profile sums with min-max scores recomputed over all groups."""
-    path = BatchLog(spark, store).latest_path()
-    return sc.minmax_by_topic(spark.read.parquet(path)).select(*KEY, "raw_score", "score")
+    return sc.minmax_by_topic(read_latest(spark, store)).select(*KEY, "raw_score", "score")
 
 
 def load_report_batch(spark: SparkSession, lines: DataFrame, table: str) -> bool:
@@ -92,15 +85,13 @@ def load_report_batch(spark: SparkSession, lines: DataFrame, table: str) -> bool
     files = fresh.select("report_file").distinct()
     if files.isEmpty():
         return False
-    path = log.new_folder("data")
-    rp.flatten_records(scan_reports(fresh)).write.parquet(path)
-    log.commit(log.next_batch_id(), files, path)
+    log.commit(log.write(rp.flatten_records(scan_reports(fresh)), files))
     return True
 
 
 def loaded_reports(spark: SparkSession, table: str) -> DataFrame:
     """The flattened table: every committed batch, nothing else."""
-    paths = BatchLog(spark, table).committed_paths()
-    if not paths:
+    loaded = BatchLog(spark, table).all()
+    if loaded is None:
         raise ValueError(f"nothing loaded into {table}")
-    return spark.read.parquet(*paths)
+    return loaded

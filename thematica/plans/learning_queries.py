@@ -91,7 +91,7 @@ def tagger_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = tables.extractions(spark, data_dir)
     rows = with_markup(ext.select(*ROW_KEY, "sentence", "annotated_sentence")).where(
         F.col("markup.status") == STATUS_OK).select(*ROW_KEY, "sentence").distinct()
-    hits = sc.row_scores(sc.extraction_topic_rows(ext), tables.theme_catalog(spark, data_dir),
+    hits = sc.row_scores(sc.extraction_topic_rows(ext, with_text=False), tables.theme_catalog(spark, data_dir),
                          sc.PROFILES["signed"]).select(*ROW_KEY, "topic").distinct()
     label_sets = hits.groupBy(*ROW_KEY).agg(F.collect_set("topic").alias("labels"))
     return rows.join(label_sets, ROW_KEY, "left").select(

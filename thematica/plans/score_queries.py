@@ -93,7 +93,7 @@ def api_vs_batch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     tickers = (unambiguous_tickers(tables.fund_corpus(spark, data_dir, ["organization_name", "ticker"]))
                .where(F.col("ticker").isNotNull()).withColumnRenamed("organization_name", "main_company"))
 
-    topic_rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
+    topic_rows = materialize(sc.extraction_topic_rows(ext, with_text=False), "topic-rows")
     batch_rows = (sc.row_scores(topic_rows, cat, signed).join(tickers, "main_company")
                   .withColumn("day", calendar_day(F.col("article_date"))))
     batch_groups = (sc.batch_groups(ext).join(tickers, "main_company")
@@ -122,7 +122,7 @@ def api_vs_batch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row weighted topic scores of every batch profile, long and sparse."""
     ext, cat = _inputs(spark, data_dir)
-    rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
+    rows = materialize(sc.extraction_topic_rows(ext, with_text=False), "topic-rows")
     parts = []
     for name, profile in sc.PROFILES.items():
         scored = sc.row_scores(rows, cat, profile)
@@ -137,10 +137,10 @@ def detail_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four profile scores of each company, date and topic side by side."""
     ext, cat = _inputs(spark, data_dir)
-    rows = materialize(sc.extraction_topic_rows(ext), "topic-rows")
+    rows = materialize(sc.extraction_topic_rows(ext, with_text=False), "topic-rows")
     parts = []
     for name in ["event", "section", "peak", "signed"]:
-        scored = sc.score_extractions(ext, cat, name, topic_rows=rows)
+        scored = sc.score_extractions(ext, cat, name, topic_rows=rows, with_evidence=False)
         parts.append(scored.select(*BY_DATE, F.lit(name).alias("profile"), "score"))
     stacked = parts[0]
     for part in parts[1:]:
@@ -163,10 +163,10 @@ def normalize_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("tier_score", tier)
 
 
-def signed_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_row_scores(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
     """Distinct extraction rows with their non-zero signed row score per exported topic."""
     ext, cat = _inputs(spark, data_dir)
-    return sc.row_scores(sc.extraction_topic_rows(ext), cat, sc.PROFILES["signed"])
+    return sc.row_scores(sc.extraction_topic_rows(ext, with_text=with_text), cat, sc.PROFILES["signed"])
 
 
 def exposures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def theme_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported polarity of the extractions carrying each theme."""
-    scored = signed_row_scores(spark, data_dir)
+    scored = signed_row_scores(spark, data_dir, with_text=True)
     pol = F.col("polarity")
     blank = is_blank(pol)
     return scored.groupBy("topic").agg(
@@ -287,7 +287,7 @@ PROFILE_SCOPE_COUNTS = {"event": "n_any", "section": "n_sentence", "peak": "n_se
 def profile_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic keys carried in a profile's scopes that its catalog lacks."""
     ext, cat = _inputs(spark, data_dir)
-    rows = sc.extraction_topic_rows(ext)
+    rows = sc.extraction_topic_rows(ext, with_text=False)
     per_profile = F.array(*[F.when(F.col(c) > 0, F.lit(p)) for p, c in PROFILE_SCOPE_COUNTS.items()])
     stacked = rows.select(*ROW_KEY, "main_company", "catalog_topic",
                           F.explode(F.filter(per_profile, lambda p: p.isNotNull())).alias("profile"))

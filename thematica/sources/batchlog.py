@@ -1,12 +1,10 @@
-"""Commit log for incrementally maintained tables.
-
-An incremental job writes its new output (a data batch or a new state
-version) to a fresh folder first, then appends log rows naming the report
-files it applied and the folder it wrote.  Readers only follow folders named
-in the log, so a job stopped before its log append leaves nothing visible and
-simply redoes the batch on restart; a batch whose files are already in the
-log is skipped.  The log is written with Spark, so it lives on whatever
-shared storage holds the table.
+"""Commit log for tables that jobs extend or replace batch by batch.
+
+A job first writes its output, and the list of report files it applied, to
+folders of a new batch.  Then one row in the log names that batch, written as
+a single file, so a batch becomes visible as a whole or not at all.  Readers
+follow the log only: a job stopped before its commit leaves nothing visible
+and redoes the batch on restart, and a table being replaced stays readable.
 """
 
 from __future__ import annotations
@@ -14,54 +12,73 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-LOG_SCHEMA = StructType([
-    StructField("batch_id", LongType()),
-    StructField("report_file", StringType()),
-    StructField("path", StringType()),
-])
+LOG_SCHEMA = "number long, batch string"
+FILES_SCHEMA = "report_file string, batch string"
 
 
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_dir = os.path.join(self.root, "_log")
 
-    def entries(self) -> DataFrame:
+    def _read(self, folder: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
+            return self.spark.read.schema(schema).parquet(os.path.join(self.root, folder))
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], schema)
             raise
 
-    def applied_files(self) -> DataFrame:
-        return self.entries().select("report_file").distinct()
+    def entries(self) -> DataFrame:
+        """number (order of commits) and batch of every committed batch."""
+        return self._read("log", LOG_SCHEMA)
+
+    def unapplied(self, rows: DataFrame) -> DataFrame:
+        """Rows whose report_file no committed batch has applied."""
+        applied = self._read("files", FILES_SCHEMA).join(self.entries(), "batch", "left_semi")
+        return rows.join(applied, "report_file", "left_anti")
+
+    def write(self, data: DataFrame, files: DataFrame | None = None) -> str:
+        """Write a new batch, not visible yet, and return its name."""
+        batch = f"b{uuid.uuid4().hex}"
+        data.write.parquet(os.path.join(self.root, "data", f"batch={batch}"))
+        if files is not None:
+            files.select("report_file").write.parquet(os.path.join(self.root, "files", f"batch={batch}"))
+        return batch
+
+    def commit(self, batch: str) -> None:
+        """Make a written batch visible."""
+        last = self.entries().agg(F.max("number")).first()[0]
+        row = self.spark.range(0, 1, 1, 1).select(
+            F.lit(0 if last is None else last + 1).cast("long").alias("number"), F.lit(batch).alias("batch"))
+        row.write.mode("append").parquet(os.path.join(self.root, "log"))
 
-    def unapplied(self, batch: DataFrame) -> DataFrame:
-        """Rows of ``batch`` whose report_file is not yet in the log."""
-        return batch.join(self.applied_files(), "report_file", "left_anti")
+    def latest(self) -> DataFrame | None:
+        """Data of the newest batch, for tables that each batch replaces."""
+        row = self.entries().orderBy(F.col("number").desc()).first()
+        return row and self.spark.read.parquet(os.path.join(self.root, "data", f"batch={row['batch']}"))
 
-    def next_batch_id(self) -> int:
-        last = self.entries().agg(F.max("batch_id")).first()[0]
-        return 0 if last is None else int(last) + 1
+    def all(self) -> DataFrame | None:
+        """Data of all committed batches, for tables that each batch extends."""
+        entries = self.entries()
+        if entries.isEmpty():
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, "data")).join(entries, "batch", "left_semi").drop("batch")
 
-    def latest_path(self) -> str | None:
-        row = self.entries().orderBy(F.col("batch_id").desc()).select("path").first()
-        return None if row is None else row["path"]
 
-    def committed_paths(self) -> list[str]:
-        """Folders named in the log (one per committed batch)."""
-        return [r["path"] for r in self.entries().select("path").distinct().orderBy("path").collect()]
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed version of a table."""
+    data = BatchLog(spark, table).latest()
+    if data is None:
+        raise ValueError(f"nothing committed to {table}")
+    return data
 
-    def new_folder(self, kind: str) -> str:
-        return os.path.join(self.root, kind, uuid.uuid4().hex)
 
-    def commit(self, batch_id: int, files: DataFrame, path: str) -> None:
-        rows = files.select(F.lit(batch_id).cast("long").alias("batch_id"), "report_file",
-                            F.lit(path).alias("path")).distinct()
-        rows.write.mode("append").parquet(self.log_dir)
+def replace_table(data: DataFrame, table: str) -> None:
+    """Write ``data`` as the new version of a table; readers see the old one until it is complete."""
+    log = BatchLog(data.sparkSession, table)
+    log.commit(log.write(data))

@@ -2,8 +2,9 @@
 
 Each job reads Parquet files landing in a folder, keeps its running state in
 the checkpoint folder (so a stopped job resumes exactly where it was, without
-losing or double-counting input), and rewrites its result table from the
-complete aggregate after every micro-batch.  Redelivered rows are harmless:
+losing or double-counting input), and replaces its result table with the
+complete aggregate after every micro-batch.  ``read_latest`` reads the table;
+it is complete at any time.  Redelivered rows are harmless:
 events are de-duplicated by id in state, and the catalog and score
 aggregates (min, max) are idempotent.
 """
@@ -18,17 +19,12 @@ from pyspark.sql.types import StructType
 from thematica.functions.dates import iso_day_prefix
 from thematica.operators import scoring as sc
 from thematica.plans.catalog_queries import first_seen_ranked, mentions
+from thematica.sources.batchlog import replace_table
 
 LATE_AFTER_DAYS = 30
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _start(result: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (result.writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -51,7 +47,7 @@ def api_topic_counts_stream(spark: SparkSession, source: str, schema: StructType
             .dropDuplicates(["event_id"]))
     counts = (kept.select("event_day", F.explode("topics").alias("topic"))
               .groupBy("event_day", "topic").agg(F.count(F.lit(1)).alias("n_events")))
-    return _start(counts, _overwrite(table), checkpoint, available_now)
+    return _start(counts, lambda batch, _: replace_table(batch, table), checkpoint, available_now)
 
 
 def event_catalog_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
@@ -62,7 +58,7 @@ def event_catalog_stream(spark: SparkSession, source: str, schema: StructType, c
     first = mentions(rows).groupBy("event_type").agg(F.min(F.struct("row_no", "position")).alias("first"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first_seen_ranked(batch).write.mode("overwrite").parquet(table)
+        replace_table(first_seen_ranked(batch), table)
 
     return _start(first, write, checkpoint, available_now)
 
@@ -77,7 +73,7 @@ def signed_scores_stream(spark: SparkSession, source: str, schema: StructType, c
     ext = spark.readStream.schema(schema).parquet(source)
     ext = ext.where(F.col("main_company").isNotNull() & F.col("article_date").isNotNull())
     profile = sc.PROFILES["signed"]
-    rows = sc.extraction_topic_rows(ext, dedupe=False)
+    rows = sc.extraction_topic_rows(ext, dedupe=False, with_text=False)
     names = sc.exported_topics(catalog, profile.name)
     hits = (rows.where(F.col(profile.count) > 0).join(names, "catalog_topic")
             .select(*sc.BATCH_GROUP, "topic", (F.col(profile.count) * F.col(profile.weight)).alias("row_score")))
@@ -94,6 +90,6 @@ def signed_scores_stream(spark: SparkSession, source: str, schema: StructType, c
             batch.where(F.col("topic").isNotNull()).select(
                 *sc.BATCH_GROUP, "topic", F.col("lo").alias("row_score")))
         out = sc.combine_scores(scored, zeros, sc.BATCH_GROUP, "signed")
-        out.select(*sc.BATCH_GROUP, "topic", "score").write.mode("overwrite").parquet(table)
+        replace_table(out.select(*sc.BATCH_GROUP, "topic", "score"), table)
 
     return _start(state, write, checkpoint, available_now)
