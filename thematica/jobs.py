@@ -6,14 +6,21 @@ under ``out_dir``:
 * ``score``        - one profile: quarantine, per-row detail, aggregate (with
                      evidence where the profile has it) and, for the signed
                      profile, the wide score matrix as fully quoted CSV.
-* ``reports``      - flatten converter reports (table + quoted CSV), then score
-                     them with the section and signed profiles.
+* ``score-api``    - one profile over API events: quarantine, per-event detail,
+                     aggregate and the wide score matrix as quoted CSV.
+* ``funds``        - theme table of the funds, as table and quoted CSV.
+* ``reports``      - flatten converter reports (table + quoted CSV with a column
+                     per slot), list the files without an empty record, which
+                     have no readable sections, then score the rows with the
+                     section and signed profiles.
 * ``catalog``      - event-type catalog text file in first-seen order, the
                      annotator quarantine, and the catalogs extended with each
                      entity vocabulary.
 * ``enrich``       - extractions with ticker and section name (table + CSV),
                      and the fund-metadata-prefixed corpus as quoted CSV.
-* ``api``          - clean API table and quarantine of unparseable events.
+* ``api``          - merge an API delivery into the stored events by event_id
+                     (``events``, see ``BatchLog``), then write the clean table
+                     and the quarantine of unparseable events.
 * ``validate``     - clean extraction table and quarantine with reasons.
 
 Run as ``python -m thematica.jobs <job> <data_dir> <out_dir> [profile]``.
@@ -30,9 +37,10 @@ from pyspark.sql import functions as F
 from thematica.operators import markup_rows as mr
 from thematica.operators import reports as rp
 from thematica.operators import scoring as sc
-from thematica.plans import api_queries, catalog_queries, corpus_queries, markup_queries
+from thematica.plans import api_queries, catalog_queries, corpus_queries, markup_queries, score_queries
 from thematica.session import build_session, materialize
 from thematica.sources import tables
+from thematica.sources.batchlog import BatchLog, read_latest, replace_table
 from thematica.sources.export import write_lines, write_quoted_csv, write_table
 from thematica.sources.reports import scan_reports
 
@@ -71,10 +79,32 @@ def score(spark: SparkSession, data_dir: str, out_dir: str, profile: str = "sign
     _score_outputs(tables.extractions(spark, data_dir), tables.theme_catalog(spark, data_dir), profile, out_dir)
 
 
+def score_api(spark: SparkSession, data_dir: str, out_dir: str, profile: str = "signed") -> None:
+    events, cat = tables.api_extractions(spark, data_dir), tables.theme_catalog(spark, data_dir)
+    unparsed = api_queries.clean_api_events(events).where(~F.col("parsed"))
+    write_table(unparsed, os.path.join(out_dir, "quarantine"))
+    rows = materialize(sc.api_topic_rows(events), "api-topic-rows")
+    detail = sc.row_scores(rows, cat, sc.PROFILES[profile]).select(
+        "event_id", "company_name", *sc.API_GROUP, "topic", "row_score")
+    write_table(detail, os.path.join(out_dir, "detail"))
+    aggregate = materialize(sc.score_api(events, cat, profile, topic_rows=rows), "api-scores")
+    write_table(aggregate, os.path.join(out_dir, "aggregate"))
+    write_quoted_csv(score_matrix(aggregate, cat, profile, [*sc.API_GROUP, "company_name"], False),
+                     os.path.join(out_dir, "matrix_csv"))
+
+
+def funds(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    report = materialize(score_queries.fund_theme_report(spark, data_dir), "fund-themes")
+    write_table(report, os.path.join(out_dir, "fund_themes"))
+    write_quoted_csv(report, os.path.join(out_dir, "fund_themes_csv"))
+
+
 def reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    flat = materialize(rp.flatten_records(scan_reports(tables.report_lines(spark, data_dir))), "flat-reports")
+    records = materialize(scan_reports(tables.report_lines(spark, data_dir)), "report-records")
+    write_table(rp.files_without_body(records), os.path.join(out_dir, "files_without_empty_record"))
+    flat = materialize(rp.flatten_records(records), "flat-reports")
     write_table(flat, os.path.join(out_dir, "flattened"))
-    write_quoted_csv(flat, os.path.join(out_dir, "flattened_csv"))
+    write_quoted_csv(rp.widen_slots(flat), os.path.join(out_dir, "flattened_csv"))
     cat = tables.theme_catalog(spark, data_dir)
     for profile in ("section", "signed"):
         _score_outputs(rp.as_extractions(flat), cat, profile, os.path.join(out_dir, profile))
@@ -100,7 +130,10 @@ def enrich(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def api(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    clean = materialize(api_queries.ingest_api_extractions(spark, data_dir), "api-clean")
+    stored = os.path.join(out_dir, "events")
+    delivered = api_queries.ingest_api_extractions(spark, data_dir)
+    replace_table(api_queries.merge_events(BatchLog(spark, stored).latest(), delivered), stored)
+    clean = read_latest(spark, stored)
     write_table(clean.where(F.col("parsed")), os.path.join(out_dir, "clean"))
     write_table(clean.where(~F.col("parsed")), os.path.join(out_dir, "quarantine"))
 
@@ -115,7 +148,7 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(rows.where(~F.col("valid")).drop("valid"), os.path.join(out_dir, "quarantine"))
 
 
-JOBS = {"score": score, "reports": reports, "catalog": catalog, "enrich": enrich, "api": api,
+JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "enrich": enrich, "api": api,
         "validate": validate}
 
 

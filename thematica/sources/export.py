@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Every field quoted, embedded quotes doubled, one folder of part files.
+    """Every field quoted, embedded quotes doubled, spaces at either end kept, one folder of part files.
 
     Array and struct columns are rendered as JSON text first.
     """
@@ -20,6 +20,8 @@ def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
         .option("quoteAll", "true")
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
