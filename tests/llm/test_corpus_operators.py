@@ -136,6 +136,10 @@ SECRET = 'token = "abc123456"'
     ("a token%20%3D%20abc123456 b", [], ["decoded_assign:2:25"]),
     ("a %2574oken=abc1234 b", [], ["decoded_assign:2:19"]),
     ("AKIA" + "Q" * 16 + " AKIAQ " + "0f" * 12 + " 0f", ["access:0:20", "hex:27:51"], []),
+    # Thousands of escapes inside each other.
+    ("a %" + "25" * 5000 + "41KIA" + "Q" * 16, ["hex:3:10005"], ["decoded_access:2:10024"]),
+    ("a &#38;" + "#38;" * 5000 + "#65;KIA" + "Q" * 16, [], ["decoded_access:2:20030"]),
+    ("a " + "%3" * 2000 + "%35 token%3Dabc1234", [], ["decoded_assign"]),
     ("token = abc", [], []), ("", [], [])])
 def test_secrets(text, plain, decoded):
     found, hidden = secrets.find_secrets(text)

@@ -34,6 +34,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 SHORTEST_ENCODED = 20
+LONGEST_ESCAPE = 12
 LAYER_BYTES = 32 << 20
 
 
@@ -43,11 +44,26 @@ class Finding(NamedTuple):
     end: int
 
 
+class Source(NamedTuple):
+    """Maps spans of a decoded text to the text around it, which may have a source itself."""
+
+    span: Callable[[int, int], tuple[int, int]]
+    outer: Source | None
+
+
 class Layer(NamedTuple):
-    """A decoded text and the mapping of its spans to the original text."""
+    """A text of the worklist; the original one has no source."""
 
     text: str
-    origin: Callable[[int, int], tuple[int, int]]
+    source: Source | None = None
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The span's place in the original text."""
+        source = self.source
+        while source:
+            start, end = source.span(start, end)
+            source = source.outer
+        return start, end
 
 
 def scan(text: str) -> list[Finding]:
@@ -69,33 +85,41 @@ def _unescape(code: str) -> str:
     return chr(number) if number < 0x110000 and not 0xD800 <= number < 0xE000 else "�"
 
 
+def _decode(text: str, escape: re.Match[str]) -> tuple[str, int]:
+    """The decoded escape and its end; one that decodes to the start of another goes on with that."""
+    decoded, end = _unescape(escape[0]), escape.end()
+    while decoded[-1] in "%\\&" and (inner := ESCAPE.match(decoded[-1] + text[end:end + LONGEST_ESCAPE])):
+        decoded = decoded[:-1] + _unescape(inner[0])
+        end += len(inner[0]) - 1
+    return decoded, end
+
+
 def _unescaped(layer: Layer) -> Layer | None:
     """The layer with its escapes decoded; spans map back character by character."""
     if not any(mark in layer.text for mark in ("%", "\\u", "\\x", "&#")):
         return None
     parts, starts, sources, at, length = [], [], [], 0, 0
-    for m in ESCAPE.finditer(layer.text):
-        decoded = _unescape(m[0])
+    while m := ESCAPE.search(layer.text, at):
+        decoded, end = _decode(layer.text, m)
         for text, source, step in ((layer.text[at:m.start()], at, 1), (decoded, m.start(), 0)):
             if text:
                 parts.append(text)
                 starts.append(length)
-                sources.append((source, m.end(), step))
+                sources.append((source, end, step))
                 length += len(text)
-        at = m.end()
+        at = end
     if not at:
         return None
     parts.append(layer.text[at:])
     starts.append(length)
     sources.append((at, len(layer.text), 1))
 
-    def origin(start: int, end: int) -> tuple[int, int]:
+    def span(start: int, end: int) -> tuple[int, int]:
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         (a, _, step_a), (b, b_end, step_b) = sources[first], sources[last]
-        return layer.origin(a + step_a * (start - starts[first]),
-                            b + end - starts[last] if step_b else b_end)
+        return a + step_a * (start - starts[first]), b + end - starts[last] if step_b else b_end
 
-    return Layer("".join(parts), origin)
+    return Layer("".join(parts), Source(span, layer.source))
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -129,7 +153,11 @@ def _decoded_blobs(layer: Layer) -> Iterator[tuple[Layer | None, tuple[int, int]
         except UnicodeDecodeError:
             continue
         if text.isprintable() or all(c.isprintable() or c.isspace() for c in text):
-            yield Layer(text, lambda start, end, span=span: span), span
+            yield Layer(text, Source(lambda start, end, span=span: span, None)), span
+
+
+def _digest(text: str) -> bytes:
+    return sha256(text.encode()).digest()
 
 
 def find_secrets(text: str) -> tuple[list[Finding], list[Finding]]:
@@ -139,9 +167,9 @@ def find_secrets(text: str) -> tuple[list[Finding], list[Finding]]:
     would inflate beyond 32 MiB is reported as ``decoded_oversized``.
     """
     plain = scan(text)
-    hidden: set[Finding] = set()
-    seen = {text}
-    work = deque([Layer(text, lambda start, end: (start, end))])
+    known, hidden = set(plain), set()
+    seen = {_digest(text)}
+    work = deque([Layer(text)])
     while work:
         layer = work.popleft()
         inner = [_unescaped(layer)]
@@ -150,13 +178,13 @@ def find_secrets(text: str) -> tuple[list[Finding], list[Finding]]:
                 hidden.add(Finding(start, "decoded_oversized", end))
             inner.append(blob)
         for new in inner:
-            if new is None or new.text in seen:
+            if new is None or (digest := _digest(new.text)) in seen:
                 continue
-            seen.add(new.text)
+            seen.add(digest)
             work.append(new)
             for found in scan(new.text):
                 start, end = new.origin(found.start, found.end)
-                if Finding(start, found.kind, end) not in plain:
+                if Finding(start, found.kind, end) not in known:
                     hidden.add(Finding(start, f"decoded_{found.kind}", end))
     return sorted(plain, key=lambda f: (f.start, KINDS.index(f.kind))), sorted(hidden)
 
