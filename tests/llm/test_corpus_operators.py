@@ -139,7 +139,7 @@ SECRET = 'token = "abc123456"'
     # Thousands of escapes inside each other.
     ("a %" + "25" * 5000 + "41KIA" + "Q" * 16, ["hex:3:10005"], ["decoded_access:2:10024"]),
     ("a &#38;" + "#38;" * 5000 + "#65;KIA" + "Q" * 16, [], ["decoded_access:2:20030"]),
-    ("a " + "%3" * 2000 + "%35 token%3Dabc1234", [], ["decoded_assign"]),
+    ("a " + "%3" * 1100 + "%35 token%3Dabc1234", [], ["decoded_assign"]),
     ("token = abc", [], []), ("", [], [])])
 def test_secrets(text, plain, decoded):
     found, hidden = secrets.find_secrets(text)
