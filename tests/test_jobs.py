@@ -12,6 +12,8 @@ from compare import assert_same, rows_of
 from thematica import jobs
 from thematica.operators import reports as rp
 from thematica.plans import api_queries, report_queries, score_queries
+from thematica.sources import tables
+from thematica.sources.export import write_quoted_csv
 
 
 @pytest.fixture
@@ -68,6 +70,21 @@ def test_flattened_reports(spark, small_dir, out):
     assert got == slots
 
 
+@pytest.mark.parametrize("table", ["extractions", "annotator_results"])
+def test_csv_deliveries_become_tables(spark, odd_dir, out, table):
+    rows = tables.read_table(spark, odd_dir, table)
+    # Made-up text with everything that quoting has to protect.
+    text, number = (("annotated_sentence", "record_no") if table == "extractions" else ("annotated_text", "row_no"))
+    long_in_one = F.expr(f"repeat('x', if({number} = 1, 100000, 1))")
+    rows = rows.withColumn(text, F.concat(F.lit(' a, "b"\n""c\\" '), text, long_in_one, F.lit('"')))
+    write_quoted_csv(rows, out + "/csv", header=table == "extractions")
+    jobs.import_csv(spark, out + "/csv", out, table)
+    want = rows.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in rows.columns])
+    got = tables.read_table(spark, out, table)
+    assert got.count() == want.count()
+    assert_same(got, want, want.columns)
+
+
 def test_files_without_an_empty_record_are_listed(spark):
     records = spark.createDataFrame([("a", 1, 2), ("a", 2, 0), ("b", 1, 2), ("b", 2, 1)],
                                     "report_file string, line_no long, n_fields int")

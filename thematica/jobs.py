@@ -23,6 +23,10 @@ under ``out_dir``:
                      and the quarantine of unparseable events.
 * ``validate``     - clean extraction table and quarantine with reasons.
 
+``import-csv CSV_PATH DATA_DIR [TABLE]`` turns CSV result files (``extractions``,
+the default) or annotator output (``annotator_results``) into the Parquet table
+that the other jobs read.  It fails if DATA_DIR has that table already.
+
 Run as ``python -m thematica.jobs <job> <data_dir> <out_dir> [profile]``.
 """
 
@@ -148,8 +152,12 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(rows.where(~F.col("valid")).drop("valid"), os.path.join(out_dir, "quarantine"))
 
 
-JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "enrich": enrich, "api": api,
-        "validate": validate}
+def import_csv(spark: SparkSession, csv_path: str, data_dir: str, table: str = "extractions") -> None:
+    tables.csv_table(spark, csv_path, table).write.parquet(tables.table_path(data_dir, table))
+
+
+JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog,
+        "enrich": enrich, "api": api, "validate": validate, "import-csv": import_csv}
 
 
 def main(argv: list[str]) -> None:

@@ -1,7 +1,8 @@
 """Readers for the input tables.
 
 Each table is a Parquet dataset ``<data_dir>/<name>.parquet``.  Readers select
-only the columns a job needs so the scan reads just those columns.
+only the columns a job needs so the scan reads just those columns.  Result
+files and annotator output that arrive as CSV are read by ``csv_table``.
 """
 
 from __future__ import annotations
@@ -9,12 +10,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 EXTRACTION_COLUMNS = [
     "report_file", "record_no", "main_company", "article_date", "event_type",
     "event_target", "extraction", "polarity", "slot_theme", "slot_asset",
     "slot_region", "slot_horizon", "other", "sentence", "url", "annotated_sentence",
 ]
+# Annotator output has no header; its fields come in this order.
+ANNOTATOR_COLUMNS = ["row_no", "organization_name", "ticker", "article_date", "url", "relevance", "annotated_text"]
+NUMBERS = ("record_no", "row_no")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +32,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The ``extractions`` or ``annotator_results`` table from CSV files.
+
+    Quoted fields may hold commas, line breaks and doubled quotes.  Empty
+    fields are null.  Columns of result files are found by their header, so
+    their order and further columns do not matter.
+    """
+    reader = spark.read.option("multiLine", True).option("quote", '"').option("escape", '"')
+    if name == "extractions":
+        columns, rows = EXTRACTION_COLUMNS, reader.csv(path, header=True)
+    elif name == "annotator_results":
+        columns = ANNOTATOR_COLUMNS
+        rows = reader.csv(path, schema=", ".join(f"{c} string" for c in columns))
+    else:
+        raise ValueError(f"no CSV form of table {name}")
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).cast("long" if c in NUMBERS else "string").alias(c)
+                         for c in columns])
+
+
 def extractions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, data_dir, "extractions", columns)
 
