@@ -11,7 +11,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from corpus import documents, prose, texts
+from corpus import WORDS, documents, prose, texts
 from thematica.llm import (decontamination, jaccard, language, packing, personal, quality, queries, secrets,
                            substrings, toxicity, urls)
 
@@ -230,3 +230,17 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark, docs):
     got = decontamination.benchmark_matches(docs.select("doc_id", "text").unionByName(more), items)
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, 1) for i in (*range(15, 25), 900)}
     assert decontamination.drop_contaminated(docs, items).columns == docs.columns
+
+
+def test_copies_of_thousands_of_benchmark_items_are_found(spark):
+    rng = np.random.default_rng(7)
+    words = np.array([a + b for a in WORDS for b in WORDS])
+
+    def text(n):
+        return " ".join(words[(len(words) * rng.random(n) ** 3).astype(int)])
+
+    items = [(i, text(rng.integers(16, 60))) for i in range(2000)]
+    docs = [(i, f"{text(rng.integers(20, 90))} {item} {text(50)}") for i, item in items]
+    got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert sum(r["doc_id"] == r["item_id"] for r in got.collect()) == len(items)

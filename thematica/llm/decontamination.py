@@ -1,11 +1,12 @@
 """Finds benchmark passages, also reworded ones, in documents.
 
 Benchmark texts are cut into passages and weighted by TF-IDF with word
-frequencies of the whole corpus.  A randomised SVD, computed from partial
-products of the tasks, gives the latent space in which every passage of every
-document is compared with all benchmark passages by cosine.  Candidates count
-only if a long common subsequence of words and the passage's telling words, in
-which its answer lies, are there too.
+frequencies of the whole corpus.  Groups of passages get a latent space each,
+with a dimension for every direction in which they differ, so no passage is
+lost however many there are.  In these spaces every passage of every document
+is compared with all benchmark passages.  Candidates count only if a long
+common subsequence of words and the passage's telling words, in which its
+answer lies, are there too.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from thematica.llm.textblocks import Block, blocks, find_words, span_hashes
 
 PASSAGE_WORDS = 64
 STEP_WORDS = 32
-LATENT_DIMENSIONS = 192
-POWER_ITERATIONS = 2
+GROUP_PASSAGES = 150
 ITEMS_AT_A_TIME = 2000
 LEAST_COSINE = 0.2
+# Of a copied passage, one of two overlapping document passages holds half the weight, whatever
+# stands around it; a little less allows for rounding.
+LEAST_HELD = 0.49
 LEAST_COMMON = 0.6
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
@@ -95,29 +98,35 @@ class Vocabulary:
         self.weights = np.where(common, 0, weights).astype(np.float32)
 
 
-def latent_basis(items: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Orthonormal basis (words x dimensions) of the passages' main directions.
+class LatentGroup:
+    """Some benchmark passages in the latent space that they span.
 
-    The randomised range finder multiplies a random matrix by AᵀA; each task
-    returns the product for its own passages.
+    ``numbers`` has the word numbers of each passage, ``first`` is the number of the first passage.
     """
-    size = len(vocabulary.hashes)
-    basis = np.random.default_rng(0).standard_normal((size, min(LATENT_DIMENSIONS, size))).astype(np.float32)
 
-    def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
-        for batch in batches:
-            for passage in cut_passages(batch):
-                _, number = vocabulary.find(passage.words)
-                weights = vocabulary.weights[number]
-                np.add.at(total, number, weights[:, None] * (weights @ basis[number]))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["product"])
-
-    for _ in range(1 + POWER_ITERATIONS):
-        parts = items.mapInArrow(product, "product binary").toLocalIterator()
-        total = sum(np.frombuffer(p["product"], np.float32).reshape(basis.shape).astype(np.float64) for p in parts)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+    def __init__(self, first: int, numbers: list[np.ndarray], weights: np.ndarray):
+        self.first = first
+        words, column = np.unique(np.concatenate(numbers), return_inverse=True)
+        row = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
+        matrix = np.zeros((len(numbers), len(words)), dtype=np.float32)
+        np.add.at(matrix, (row, column), weights[words][column])
+        basis = np.linalg.svd(matrix, full_matrices=False)[2]
+        self.place = np.full(len(weights), -1, dtype=np.int32)
+        self.place[words] = np.arange(len(words))
+        self.projection = np.ascontiguousarray((basis * weights[words]).T)
+        self.norms = np.array([max(np.sqrt((weights[n] ** 2).sum()), 1e-6) for n in numbers], dtype=np.float32)
+        self.vectors = matrix @ basis.T / self.norms[:, None]
+
+    def project(self, number: np.ndarray, part: np.ndarray, parts: int) -> np.ndarray:
+        """Sums of the projected words of each part; ``part`` ascends."""
+        place = self.place[number]
+        known = np.flatnonzero(place >= 0)
+        sums = np.zeros((parts, self.projection.shape[1]), dtype=np.float32)
+        if len(known):
+            own = part[known]
+            start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            sums[own[start]] = np.add.reduceat(self.projection[place[known]], start)
+        return sums
 
 
 def common_subsequence(masks: dict[int, int], length: int, words: list[int]) -> int:
@@ -133,23 +142,23 @@ def common_subsequence(masks: dict[int, int], length: int, words: list[int]) ->
 class PassageIndex:
     """Benchmark passages in latent space, with what the word checks need."""
 
-    def __init__(self, passages: list[Passage], vocabulary: Vocabulary, basis: np.ndarray):
+    def __init__(self, passages: list[Passage], vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.projection = basis * vocabulary.weights[:, None]
         self.item_ids = [p.item_id for p in passages]
         self.lengths = [len(p.words) for p in passages]
-        vectors, self.masks, self.answers = [], [], []
+        numbers, self.masks, self.answers = [], [], []
         for p in passages:
             _, number = vocabulary.find(p.words)
             weights = vocabulary.weights[number]
-            vectors.append(self.projection[number].sum(axis=0) / max(np.sqrt((weights ** 2).sum()), 1e-6))
+            numbers.append(number)
             masks: dict[int, int] = {}
             for i, word in enumerate(p.words.tolist()):
                 masks[word] = masks.get(word, 0) | 1 << i
             self.masks.append(masks)
             telling = np.unique(number[np.argsort(-weights, kind="stable")[:ANSWER_WORDS]])
             self.answers.append(set(vocabulary.hashes[telling].tolist()))
-        self.vectors = np.array(vectors, dtype=np.float32).reshape(len(passages), -1)
+        self.groups = [LatentGroup(first, numbers[first:first + GROUP_PASSAGES], vocabulary.weights)
+                       for first in range(0, len(numbers), GROUP_PASSAGES)]
 
     def search(self, block: Block) -> dict[tuple[int, int], tuple[float, float, int]]:
         """(text, item) -> (common share, cosine, first word) of the best match."""
@@ -164,29 +173,38 @@ class PassageIndex:
             return found
         text = words.text[at]
         step = (at - edges[text]) // STEP_WORDS
-        start = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (step[1:] != step[:-1])))
+        starts = np.append(True, (text[1:] != text[:-1]) | (step[1:] != step[:-1]))
+        start, part = np.flatnonzero(starts), np.cumsum(starts) - 1
         text, step = text[start], step[start]
-        vector = np.add.reduceat(self.projection[number], start)
         norm = np.add.reduceat(self.vocabulary.weights[number] ** 2, start)
         # A passage is a step with the one after it.
         follows = np.flatnonzero((text[1:] == text[:-1]) & (step[1:] == step[:-1] + 1))
-        vector[follows] += vector[follows + 1].copy()
-        norm[follows] += norm[follows + 1].copy()
-        cosine = vector @ self.vectors.T / np.sqrt(norm)[:, None]
-        for row, passage in np.argwhere(cosine >= LEAST_COSINE):
-            i = int(text[row])
-            first = max(int(edges[i] + (step[row] - 1) * STEP_WORDS), int(edges[i]))
-            region = hashes[first:min(int(edges[i] + (step[row] + 3) * STEP_WORDS), int(edges[i + 1]))].tolist()
-            answer = self.answers[passage]
-            if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
-                continue
-            share = common_subsequence(self.masks[passage], self.lengths[passage], region) / self.lengths[passage]
-            if share >= LEAST_COMMON:
-                match = (share, float(min(cosine[row, passage], 1)), first - int(edges[i]))
-                key = (i, self.item_ids[passage])
-                found[key] = max(found.get(key, match), match)
+        norm[follows] += norm[follows + 1]
+        length = np.sqrt(norm)
+        for group in self.groups:
+            vector = group.project(number, part, len(start))
+            vector[follows] += vector[follows + 1]
+            product = vector @ group.vectors.T
+            near = product >= np.minimum(LEAST_COSINE * length[:, None], LEAST_HELD * group.norms)
+            for row, column in np.argwhere(near):
+                self._compare(found, hashes, edges, int(text[row]), int(step[row]), group.first + int(column),
+                              float(min(product[row, column] / length[row], 1)))
         return found
 
+    def _compare(self, found: dict[tuple[int, int], tuple[float, float, int]], hashes: np.ndarray, edges: np.ndarray,
+                 i: int, step: int, passage: int, cosine: float) -> None:
+        """Enter the passage in ``found`` if its words stand around this step of text ``i``."""
+        first = max(int(edges[i] + (step - 1) * STEP_WORDS), int(edges[i]))
+        region = hashes[first:min(int(edges[i] + (step + 3) * STEP_WORDS), int(edges[i + 1]))].tolist()
+        answer = self.answers[passage]
+        if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
+            return
+        share = common_subsequence(self.masks[passage], self.lengths[passage], region) / self.lengths[passage]
+        if share >= LEAST_COMMON:
+            match = (share, cosine, first - int(edges[i]))
+            key = (i, self.item_ids[passage])
+            found[key] = max(found.get(key, match), match)
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_share, cosine, first_word) for each benchmark item in a document.
@@ -210,7 +228,7 @@ def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.sparkSession.createDataFrame([], schema)
     vocabulary = Vocabulary(np.unique(np.concatenate([p.words for p in passages])))
     vocabulary.weigh(docs)
-    index = PassageIndex(passages, vocabulary, latent_basis(items, vocabulary))
+    index = PassageIndex(passages, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
