@@ -244,3 +244,14 @@ def test_copies_of_thousands_of_benchmark_items_are_found(spark):
     got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
                                             spark.createDataFrame(items, "item_id long, text string"))
     assert sum(r["doc_id"] == r["item_id"] for r in got.collect()) == len(items)
+
+
+def test_benchmark_item_in_a_third_of_the_documents_is_found(spark):
+    item = prose(2, 30)
+    filler = [" ".join(f"{w}{i}" for w in prose(i, 60).split()) for i in range(300)]
+    docs = [(i, f"{text} {item} {text}" if i % 3 == 0 else text) for i, text in enumerate(filler)]
+    # The words around the copies belong to other items.
+    items = [(1, item), *((2 + i, filler[i]) for i in range(3))]
+    got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in got.where("item_id = 1").collect()} == set(range(0, 300, 3))

@@ -25,6 +25,8 @@ from thematica.llm.textblocks import Block, blocks, find_words, span_hashes
 PASSAGE_WORDS = 64
 STEP_WORDS = 32
 GROUP_PASSAGES = 150
+# So many of the commonest words, most of any text, are counted and projected by one matrix product.
+COUNTED_WORDS = 256
 ITEMS_AT_A_TIME = 2000
 LEAST_COSINE = 0.2
 # Of a copied passage, one of two overlapping document passages holds half the weight, whatever
@@ -33,8 +35,6 @@ LEAST_HELD = 0.49
 LEAST_COMMON = 0.6
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
-# Words of more than this share of the documents say nothing about a passage.
-COMMON_WORD = 0.05
 
 
 @dataclass
@@ -75,7 +75,11 @@ class Vocabulary:
         return maybe[known], number[known]
 
     def weigh(self, docs: DataFrame) -> None:
-        """Inverse document frequencies over all documents; very common words weigh nothing."""
+        """Inverse document frequencies over all documents.
+
+        Even a word of every document keeps some weight: a passage copied into
+        many documents makes its own words common.
+        """
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(len(self.hashes) + 1, dtype=np.int64)
             for batch in batches:
@@ -93,9 +97,7 @@ class Vocabulary:
         frequency = np.zeros(len(self.hashes) + 1)
         frequency[counts["word"]] = counts["docs"]
         total = max(frequency[-1], 1)
-        weights = np.log((total + 1) / (frequency[:-1] + 0.5))
-        common = (frequency[:-1] > COMMON_WORD * total) & (frequency[:-1] > 20)
-        self.weights = np.where(common, 0, weights).astype(np.float32)
+        self.weights = np.log1p((total + 1) / (frequency[:-1] + 0.5)).astype(np.float32)
 
 
 class LatentGroup:
@@ -112,20 +114,24 @@ class LatentGroup:
         np.add.at(matrix, (row, column), weights[words][column])
         basis = np.linalg.svd(matrix, full_matrices=False)[2]
         self.place = np.full(len(weights), -1, dtype=np.int32)
-        self.place[words] = np.arange(len(words))
-        self.projection = np.ascontiguousarray((basis * weights[words]).T)
+        by_frequency = np.argsort(weights[words], kind="stable")
+        self.place[words[by_frequency]] = np.arange(len(words))
+        self.projection = np.ascontiguousarray((basis * weights[words]).T[by_frequency])
         self.norms = np.array([max(np.sqrt((weights[n] ** 2).sum()), 1e-6) for n in numbers], dtype=np.float32)
         self.vectors = matrix @ basis.T / self.norms[:, None]
 
     def project(self, number: np.ndarray, part: np.ndarray, parts: int) -> np.ndarray:
         """Sums of the projected words of each part; ``part`` ascends."""
         place = self.place[number]
-        known = np.flatnonzero(place >= 0)
-        sums = np.zeros((parts, self.projection.shape[1]), dtype=np.float32)
-        if len(known):
-            own = part[known]
+        counted = min(COUNTED_WORDS, len(self.projection))
+        common = np.flatnonzero((place >= 0) & (place < counted))
+        counts = np.bincount(part[common] * counted + place[common], minlength=parts * counted)
+        sums = counts.reshape(parts, counted).astype(np.float32) @ self.projection[:counted]
+        rare = np.flatnonzero(place >= counted)
+        if len(rare):
+            own = part[rare]
             start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-            sums[own[start]] = np.add.reduceat(self.projection[place[known]], start)
+            sums[own[start]] += np.add.reduceat(self.projection[place[rare]], start)
         return sums
 
 
@@ -166,8 +172,6 @@ class PassageIndex:
         hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
         edges = np.searchsorted(words.text, np.arange(len(block) + 1))
         at, number = self.vocabulary.find(hashes)
-        telling = self.vocabulary.weights[number] > 0
-        at, number = at[telling], number[telling]
         found: dict[tuple[int, int], tuple[float, float, int]] = {}
         if not len(at):
             return found
