@@ -128,6 +128,7 @@ def test_personal_data_is_found_and_revealing_names_removed(spark):
 
 # The credentials below are made up.
 SECRET = 'token = "abc123456"'
+ENCODED = base64.b64encode(SECRET.encode()).decode()
 
 
 @pytest.mark.parametrize("text, plain, decoded", [
@@ -140,6 +141,10 @@ SECRET = 'token = "abc123456"'
     ("a %" + "25" * 5000 + "41KIA" + "Q" * 16, ["hex:3:10005"], ["decoded_access:2:10024"]),
     ("a &#38;" + "#38;" * 5000 + "#65;KIA" + "Q" * 16, [], ["decoded_access:2:20030"]),
     ("a " + "%3" * 1100 + "%35 token%3Dabc1234", [], ["decoded_assign"]),
+    # The same encoded part twice, and twice more inside another one.
+    (f"{ENCODED} {ENCODED}", [], ["decoded_assign:0:28", "decoded_assign:29:57"]),
+    (" ".join([ENCODED, *[base64.b64encode(f"{ENCODED} {ENCODED}".encode()).decode()] * 2]), [],
+     ["decoded_assign:0:28", "decoded_assign:29:105", "decoded_assign:106:182"]),
     ("token = abc", [], []), ("", [], [])])
 def test_secrets(text, plain, decoded):
     found, hidden = secrets.find_secrets(text)

@@ -2,9 +2,9 @@
 
 A text is the first layer of a worklist.  Percent-escapes, Unicode escapes,
 base64 and compressed data found in a layer are decoded into new layers, which
-are scanned and unwrapped in turn until nothing new appears; a layer seen
-before is not opened again.  Every finding is reported at its place in the
-original text.
+are scanned and unwrapped in turn until nothing new appears.  Equal encoded
+parts are opened once, and what they hold is reported at every place in the
+original text where they stand.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_right
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from typing import NamedTuple
@@ -132,9 +132,9 @@ def _inflate(data: bytes) -> bytes | None:
         return None
 
 
-def _decoded_blobs(layer: Layer) -> Iterator[tuple[Layer | None, tuple[int, int]]]:
-    """Texts held in base64 parts, compressed or not; None for one that inflates beyond the limit."""
-    for m in BASE64.finditer(layer.text):
+def _decoded_blobs(text: str) -> Iterator[tuple[str | None, int, int]]:
+    """Texts held in base64 parts, compressed or not, with their span; None for one that inflates beyond the limit."""
+    for m in BASE64.finditer(text):
         body = m[0].rstrip("=")
         try:
             data = b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
@@ -144,16 +144,15 @@ def _decoded_blobs(layer: Layer) -> Iterator[tuple[Layer | None, tuple[int, int]
             data = inflated
             if len(data) > LAYER_BYTES:
                 break
-        span = layer.origin(m.start(), m.end())
         if len(data) > LAYER_BYTES:
-            yield None, span
+            yield None, *m.span()
             continue
         try:
-            text = data.decode()
+            decoded = data.decode()
         except UnicodeDecodeError:
             continue
-        if text.isprintable() or all(c.isprintable() or c.isspace() for c in text):
-            yield Layer(text, Source(lambda start, end, span=span: span, None)), span
+        if decoded.isprintable() or all(c.isprintable() or c.isspace() for c in decoded):
+            yield decoded, *m.span()
 
 
 def _digest(text: str) -> bytes:
@@ -168,24 +167,29 @@ def find_secrets(text: str) -> tuple[list[Finding], list[Finding]]:
     """
     plain = scan(text)
     known, hidden = set(plain), set()
-    seen = {_digest(text)}
-    work = deque([Layer(text)])
+    # What holds each kind of finding and each decoded part: another part, by digest, or a span of ``text``.
+    holders: defaultdict[str | bytes, set[bytes | tuple[int, int]]] = defaultdict(set)
+    work: deque[tuple[Layer, bytes | None]] = deque([(Layer(text), None)])
     while work:
-        layer = work.popleft()
-        inner = [_unescaped(layer)]
-        for blob, (start, end) in _decoded_blobs(layer):
-            if blob is None:
-                hidden.add(Finding(start, "decoded_oversized", end))
-            inner.append(blob)
-        for new in inner:
-            if new is None or (digest := _digest(new.text)) in seen:
-                continue
-            seen.add(digest)
-            work.append(new)
-            for found in scan(new.text):
-                start, end = new.origin(found.start, found.end)
-                if Finding(start, found.kind, end) not in known:
-                    hidden.add(Finding(start, f"decoded_{found.kind}", end))
+        layer, part = work.popleft()
+        while layer:
+            if part or layer.source:
+                for found in scan(layer.text):
+                    holders[found.kind].add(part or layer.origin(found.start, found.end))
+            for decoded, start, end in _decoded_blobs(layer.text):
+                inner = "oversized" if decoded is None else _digest(decoded)
+                if decoded is not None and inner not in holders:
+                    work.append((Layer(decoded), inner))
+                holders[inner].add(part or layer.origin(start, end))
+            layer = _unescaped(layer)
+    for kind in (*KINDS, "oversized"):
+        reached, inside = set(), [kind]
+        while inside:
+            new = holders.get(inside.pop(), set()) - reached
+            reached |= new
+            inside += [holder for holder in new if isinstance(holder, bytes)]
+        hidden |= {Finding(place[0], f"decoded_{kind}", place[1]) for place in reached
+                   if isinstance(place, tuple) and Finding(place[0], kind, place[1]) not in known}
     return sorted(plain, key=lambda f: (f.start, KINDS.index(f.kind))), sorted(hidden)
 
 
