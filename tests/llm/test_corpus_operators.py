@@ -145,6 +145,9 @@ ENCODED = base64.b64encode(SECRET.encode()).decode()
     (f"{ENCODED} {ENCODED}", [], ["decoded_assign:0:28", "decoded_assign:29:57"]),
     (" ".join([ENCODED, *[base64.b64encode(f"{ENCODED} {ENCODED}".encode()).decode()] * 2]), [],
      ["decoded_assign:0:28", "decoded_assign:29:105", "decoded_assign:106:182"]),
+    ("see dG9rZW49YWJjMTIz", [], ["decoded_assign:4:20"]),
+    *((base64.b64encode(f"{mark}{SECRET}".encode()).decode(), [], ["decoded_assign:0:"])
+      for mark in ("\ufeff", "\u200d", "\x1b[0m", "\0")),
     ("token = abc", [], []), ("", [], [])])
 def test_secrets(text, plain, decoded):
     found, hidden = secrets.find_secrets(text)

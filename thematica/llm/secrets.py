@@ -32,8 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-SHORTEST_ENCODED = 20
+# The shortest credential, an assignment of 12 bytes, takes 16 characters.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 LONGEST_ESCAPE = 12
 LAYER_BYTES = 32 << 20
 
@@ -148,11 +148,9 @@ def _decoded_blobs(text: str) -> Iterator[tuple[str | None, int, int]]:
             yield None, *m.span()
             continue
         try:
-            decoded = data.decode()
+            yield data.decode(), *m.span()
         except UnicodeDecodeError:
             continue
-        if decoded.isprintable() or all(c.isprintable() or c.isspace() for c in decoded):
-            yield decoded, *m.span()
 
 
 def _digest(text: str) -> bytes:
