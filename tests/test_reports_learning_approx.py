@@ -4,11 +4,14 @@ import math
 import re
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same, rows_of
+from thematica.operators import similarity
 from thematica.plans import api_queries as aq
 from thematica.plans import catalog_queries as cq
 from thematica.plans import corpus_queries as co
@@ -181,6 +184,24 @@ def test_approx_similar_companies_recall(spark, large_dir):
     assert _recall(got, ranked) >= 0.9
 
 
+def test_approximate_neighbours_of_many_companies(spark):
+    companies, topics, per_company = 20_000, 40, 8
+    rng = np.random.default_rng(3)
+    topic = np.argsort(rng.random((companies, topics)), axis=1)[:, :per_company]
+    weight = rng.random((companies, per_company)) + 0.1
+    rows = pd.DataFrame({"main_company": np.repeat(np.arange(companies), per_company).astype(str),
+                         "topic": topic.ravel().astype(str), "weight": weight.ravel()})
+    vectors = np.zeros((companies, topics))
+    np.put_along_axis(vectors, topic, weight, axis=1)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    got = similarity.approx_top_k(spark.createDataFrame(rows).repartition(8)).where("cast(main_company as int) < 500")
+    found = {(int(r["main_company"]), int(r["neighbor"])) for r in got.collect()}
+    products = vectors[:500] @ vectors.T
+    np.fill_diagonal(products, 0)
+    nearest = np.argsort(-products, axis=1)[:, :5]
+    assert np.mean([(i, int(j)) in found for i in range(500) for j in nearest[i]]) >= 0.9
+
+
 def test_polarity_classifier_held_out_accuracy(spark, large_dir):
     ext = brute.distinct_rows(brute.load(large_dir, "extractions"))
     labelled = spark.createDataFrame(

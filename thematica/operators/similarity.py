@@ -31,10 +31,12 @@ PAIR_SCHEMA = StructType([
     StructField("similarity", DoubleType()),
 ])
 DEFAULT_BLOCK = 2000
-# SimHash tables and target bucket size of the approximate search: each company
-# is compared with about TABLES x BUCKET_COMPANIES others at every data size.
+# SimHash tables and target bucket size of the approximate search.  Every bit of
+# a signature parts up to a quarter of the near pairs, so large buckets keep them
+# together, and from FEW_BITS on the tables grow as the pairs that share one fall.
 DEFAULT_TABLES = 16
-BUCKET_COMPANIES = 32
+BUCKET_COMPANIES = 2 * DEFAULT_BLOCK
+FEW_BITS = 4
 SIMILARITY_DIGITS = 12
 
 
@@ -140,10 +142,13 @@ def approx_top_k(weights: DataFrame, k: int = 5, tables: int = DEFAULT_TABLES,
 
     Signatures get enough random-hyperplane bits for buckets of about
     ``bucket_companies`` companies; a larger bucket is compared in blocks.
+    With fewer than twice as many companies there is one bucket and the result
+    is exact.
     """
     vectors = materialize(unit_vectors(weights), "exposures")
     n = vectors.count()
     bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_companies))))
+    tables = math.ceil(tables * (4 / 3) ** max(0, bits - FEW_BITS)) if bits else 1
     tagged = vectors.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
     entries = F.arrays_zip(F.col("topics").alias("t"), F.col("values").alias("v"))
     signature = F.lit(0)
