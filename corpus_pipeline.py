@@ -41,8 +41,8 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokenized documents in training sequences."""
-    return pack(docs, vocabulary_path())
+    """Place the tokenized documents, with their token ids, in training sequences."""
+    return pack(docs, vocabulary_path(), with_ids=True)
 
 
 STAGES = [("quality", quality), ("near_duplicates", near_duplicates), ("decontamination", decontamination),

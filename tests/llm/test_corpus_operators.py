@@ -11,6 +11,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus import WORDS, documents, prose, texts
 from thematica.llm import (decontamination, jaccard, language, packing, personal, quality, queries, secrets,
                            substrings, toxicity, urls)
@@ -224,6 +225,12 @@ def test_packing_round_trip(docs):
     assert {len(s["ids"]) for s in packing.packed_sequences(placed).collect()} <= set(range(1, 1025))
 
 
+def test_prepared_corpus_holds_the_tokens(spark, docs):
+    placed = corpus_pipeline.packing(spark, docs, "")
+    sequences = packing.packed_sequences(placed).agg(F.sum(F.size("ids"))).first()[0]
+    assert sequences == placed.agg(F.sum("length")).first()[0] > 0
+
+
 def test_exact_fills_are_preferred():
     plan = packing.plan_sequences({600: 3, 424: 1, 300: 1, 124: 1, 200: 2, 24: 1})
     assert sum(n for _, n in plan) == 3 and Counter(sum(lengths) for lengths, _ in plan)[1024] == 3
