@@ -127,6 +127,16 @@ def test_personal_data_is_found_and_revealing_names_removed(spark):
     assert clean[10]["text"] == "please write a note at home on item 10"
 
 
+def test_copies_and_shared_footers_do_not_hide_telling_words(spark):
+    # Made-up people and addresses.
+    twice = f"Jane Quixley at jq@made.example {prose(5, 30)} ask Quixley or jq@made.example for more"
+    footer = f" {prose(6, 12)} Zebulon zz@made.example"
+    rows = [twice] * 100 + [prose(i, 30) + footer for i in range(100, 110)] + [prose(i, 30) for i in range(200, 400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = by_id(personal.sanitise(docs))
+    assert not any("Quixley" in clean[i]["text"] or "Zebulon" in clean[i]["text"] for i in range(110))
+
+
 # The credentials below are made up.
 SECRET = 'token = "abc123456"'
 ENCODED = base64.b64encode(SECRET.encode()).decode()

@@ -31,7 +31,7 @@ CONTEXT_CHARACTERS = 60
 # Share of an entity's information that a word may reveal before it is generalised, or removed.
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
-LEAST_CONTEXTS = 2
+LEAST_TEXTS = 2
 
 _PLACE = "struct<start:int,end:int,value:string,before:string,after:string>"
 
@@ -94,7 +94,7 @@ def find_values(text: Column) -> Column:
 
 
 def _context_words(values: DataFrame) -> DataFrame:
-    """(row, entity, context, word, start, end) for the whole words around each value."""
+    """(row, text_id, entity, context, word, start, end) for the whole words around each value."""
     value = F.col("found")
     before = F.transform(places(F.concat(value["before"], F.lit(" ")), WORD_PATTERN), lambda p: F.struct(
         F.lower(p["value"]).alias("word"), (value["start"] - F.length(value["before"]) + p["start"]).alias("start"),
@@ -107,10 +107,10 @@ def _context_words(values: DataFrame) -> DataFrame:
                       | (w["start"] > value["start"] - CONTEXT_CHARACTERS))
     after = F.filter(after, lambda w: (F.length(value["after"]) < CONTEXT_CHARACTERS)
                      | (w["end"] < value["end"] + CONTEXT_CHARACTERS))
-    return (values.select("row", F.xxhash64(value["kind"], value["value"]).alias("entity"),
+    return (values.select("row", "text_id", F.xxhash64(value["kind"], value["value"]).alias("entity"),
                           F.xxhash64(value["before"], value["after"]).alias("context"),
                           F.explode(F.concat(before, after)).alias("near"))
-            .select("row", "entity", "context", "near.*"))
+            .select("row", "text_id", "entity", "context", "near.*"))
 
 
 def telling_words(docs: DataFrame, values: DataFrame) -> DataFrame:
@@ -118,18 +118,22 @@ def telling_words(docs: DataFrame, values: DataFrame) -> DataFrame:
 
     Disclosure is the pointwise mutual information of word and entity as a
     share of the entity's own information: 1 if the word occurs with that
-    entity only, 0 if it says nothing.  Words seen with an entity in a single
-    context (copies count once) give no estimate and are left alone.
+    entity only, 0 if it says nothing.  All counts are of distinct texts, so
+    copies of a document change nothing.  Words seen with an entity in a single
+    text and context give no estimate and are left alone.
     """
     words = materialize(_context_words(values), "context-words")
-    together = (words.groupBy("entity", "word").agg(F.countDistinct("context").alias("together"))
-                .where(F.col("together") >= LEAST_CONTEXTS))
+    together = (words.groupBy("entity", "word").agg(
+        F.countDistinct("text_id").alias("together"), (F.min("context") < F.max("context")).alias("contexts_differ"))
+                .where((F.col("together") >= LEAST_TEXTS) | F.col("contexts_differ")))
     entities = values.groupBy(F.xxhash64("found.kind", "found.value").alias("entity")).agg(
-        F.countDistinct("row").alias("entity_docs"))
+        F.countDistinct("text_id").alias("entity_docs"))
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))
-    frequency = (docs.select(F.explode(distinct_words).alias("word")).groupBy("word")
+    distinct_texts = (docs.select(F.xxhash64("text").alias("text_id"), distinct_words.alias("words"))
+                      .groupBy("text_id").agg(F.first("words").alias("words")))
+    frequency = (distinct_texts.select(F.explode("words").alias("word")).groupBy("word")
                  .agg(F.count("*").alias("word_docs")))
-    total = docs.agg(F.count("*").alias("docs"))
+    total = docs.select(F.xxhash64("text").alias("text_id")).distinct().agg(F.count("*").alias("docs"))
     share = F.least(F.col("together") / F.col("word_docs"), F.lit(1.0))
     information = F.log((F.col("docs") + 1) / F.col("entity_docs"))
     scored = (together.join(entities, "entity").join(frequency, "word").join(F.broadcast(total))
@@ -145,13 +149,14 @@ def find_personal_data(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     Null texts count as empty; repeated rows are reported each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", find_values(F.col("text")).alias("found"),
+    found = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_id"),
+                         find_values(F.col("text")).alias("found"),
                          *(["text"] if keep_text else []))
     found = materialize(found, "personal-data")
-    values = found.select("row", F.explode("found").alias("found"))
+    values = found.select("row", "text_id", F.explode("found").alias("found"))
     telling = telling_words(texts, values).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("telling"))
-    return found.join(telling, "row", "left").drop("row")
+    return found.join(telling, "row", "left").drop("row", "text_id")
 
 
 def _joined(kind: Column, spans: Column) -> Column:
