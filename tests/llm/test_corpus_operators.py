@@ -137,6 +137,16 @@ def test_copies_and_shared_footers_do_not_hide_telling_words(spark):
     assert not any("Quixley" in clean[i]["text"] or "Zebulon" in clean[i]["text"] for i in range(110))
 
 
+def test_telling_words_are_replaced_in_the_whole_text(spark):
+    # Made-up people and addresses.
+    rows = [f"QUIXLEY, {prose(i, 40)} Jane Quixley at jq@made.example {prose(i + 50, 60)} Quixley." for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate([*rows, *(prose(i, 40) for i in range(100, 200))])),
+                                 "doc_id long, text string")
+    clean = by_id(personal.sanitise(docs))
+    assert not any("quixley" in clean[i]["text"].lower() for i in range(5))
+    assert by_id(personal.personal_data_report(docs))[0]["spans"].split(",")[1] == "term:0:7"
+
+
 # The credentials below are made up.
 SECRET = 'token = "abc123456"'
 ENCODED = base64.b64encode(SECRET.encode()).decode()

@@ -36,7 +36,7 @@ LEAST_TEXTS = 2
 _PLACE = "struct<start:int,end:int,value:string,before:string,after:string>"
 
 
-def places(text: Column, pattern: str) -> Column:
+def places(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern`` with their code-point spans and the text around them."""
     def locate(found: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
@@ -94,7 +94,7 @@ def find_values(text: Column) -> Column:
 
 
 def _context_words(values: DataFrame) -> DataFrame:
-    """(row, text_id, entity, context, word, start, end) for the whole words around each value."""
+    """(row, text_id, entity, context, word) for the whole words around each value."""
     value = F.col("found")
     before = F.transform(places(F.concat(value["before"], F.lit(" ")), WORD_PATTERN), lambda p: F.struct(
         F.lower(p["value"]).alias("word"), (value["start"] - F.length(value["before"]) + p["start"]).alias("start"),
@@ -110,11 +110,13 @@ def _context_words(values: DataFrame) -> DataFrame:
     return (values.select("row", "text_id", F.xxhash64(value["kind"], value["value"]).alias("entity"),
                           F.xxhash64(value["before"], value["after"]).alias("context"),
                           F.explode(F.concat(before, after)).alias("near"))
-            .select("row", "text_id", "entity", "context", "near.*"))
+            .select("row", "text_id", "entity", "context", "near.word"))
 
 
 def telling_words(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """(row, start, end, disclosure) of words that reveal a value next to them.
+    """(row, words) with the words, and their disclosure, that reveal a value of the row.
+
+    Words next to the values are judged.
 
     Disclosure is the pointwise mutual information of word and entity as a
     share of the entity's own information: 1 if the word occurs with that
@@ -139,8 +141,19 @@ def telling_words(docs: DataFrame, values: DataFrame) -> DataFrame:
     scored = (together.join(entities, "entity").join(frequency, "word").join(F.broadcast(total))
               .select("entity", "word", (1 + F.log(share) / information).alias("disclosure"))
               .where(F.col("disclosure") >= GENERALISE_FROM))
-    return (words.join(scored, ["entity", "word"]).groupBy("row", "start", "end")
-            .agg(F.max("disclosure").alias("disclosure")))
+    held = values.select("row", F.xxhash64("found.kind", "found.value").alias("entity")).distinct()
+    return (held.join(scored, "entity").groupBy("row", "word").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("row").agg(F.collect_list(F.struct("word", "disclosure")).alias("words")))
+
+
+def _occurrences(words: Column) -> Column:
+    """start, end and disclosure of the given words wherever they stand in the text, outside the values."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words["word"], "|"), F.lit(r")(?!\p{L})"))
+    outside = F.filter(places(F.col("text"), pattern), lambda p: ~F.exists(
+        "found", lambda value: (value["start"] < p["end"]) & (p["start"] < value["end"])))
+    disclosure = F.map_from_entries(words)
+    return F.transform(outside, lambda p: F.struct(
+        p["start"].alias("start"), p["end"].alias("end"), disclosure[F.lower(p["value"])].alias("disclosure")))
 
 
 def find_personal_data(docs: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -150,13 +163,14 @@ def find_personal_data(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_id"),
-                         find_values(F.col("text")).alias("found"),
-                         *(["text"] if keep_text else []))
+                         find_values(F.col("text")).alias("found"), "text")
+    if not keep_text:
+        found = found.withColumn("text", F.when(F.size("found") > 0, F.col("text")))
     found = materialize(found, "personal-data")
     values = found.select("row", "text_id", F.explode("found").alias("found"))
-    telling = telling_words(texts, values).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("telling"))
-    return found.join(telling, "row", "left").drop("row", "text_id")
+    telling = F.when(F.size("words") > 0, _occurrences(F.col("words")))
+    return (found.join(telling_words(texts, values), "row", "left").withColumn("telling", telling)
+            .drop("row", "text_id", "words", *([] if keep_text else ["text"])))
 
 
 def _joined(kind: Column, spans: Column) -> Column:
