@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thematica.llm.centroids import cluster_vectors
 from thematica.llm.decontamination import benchmark_matches
+from thematica.llm.importance import importance_sample
 from thematica.llm.jaccard import near_duplicate_components
 from thematica.llm.language import fit_language_network, predict_language
+from thematica.llm.mixing import mixing_plan
 from thematica.llm.packing import pack
 from thematica.llm.personal import personal_data_report
 from thematica.llm.quality import quality_report
@@ -80,3 +84,19 @@ def repeated_strings_in_documents(spark: SparkSession, data_dir: str) -> DataFra
 def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, word for word or reworded."""
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest centroid of every vector, with the tightness of its cluster."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_mixed_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of the sources by weight takes from every document."""
+    plan = mixing_plan(read_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
