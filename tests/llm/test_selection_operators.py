@@ -160,6 +160,16 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 95 for s in order)
 
 
+def test_few_long_documents_do_not_spoil_a_mix(spark):
+    sizes = [("a", 4000), ("b", 7000)] + [("ab"[i % 2], 20 + i % 50) for i in range(800)] + [("c", 30)] * 900
+    docs = spark.createDataFrame([(i, source, "word " * n) for i, (source, n) in enumerate(sizes)],
+                                 "doc_id long, source string, text string")
+    taken = (mixing.mixing_plan(docs).join(docs.select("doc_id", "source"), "doc_id")
+             .groupBy("source").agg(F.sum(F.col("size") * F.col("copies")), F.first("target")))
+    for _, words, target in taken.collect():
+        assert abs(words - target) <= 0.01 * target
+
+
 def test_mixed_documents_keep_their_columns(spark, docs):
     sourced = docs.dropDuplicates(["doc_id"]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))
     plan = mixing.mixing_plan(sourced)

@@ -3,8 +3,11 @@
 Every document of a source is wanted equally often: target words over words
 there are.  Along a source's documents, ordered by size, the expected copies add
 up; a document is taken once for every whole number that its stretch of that sum
-crosses, after one random offset per source.  Neighbours are alike in size, so
-the words taken stay within about one of the largest documents of the target.
+crosses, after one random offset per source.
+
+One long document more or less can move a small source far from its target.  So
+the long ones are drawn first, and the expected copies of the others make up for
+the words by which those miss their part.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thematica.llm.numbering import number_rows
@@ -25,6 +28,8 @@ MOST_COPIES = 3
 SEED = 13
 # Expected copies are whole numbers of 2**-24, so sums are exact for 10**11 documents.
 STEP_BITS = 24
+# Documents above this share of their source's target are drawn before the others.
+LONG_SHARE = 0.01
 BROADCAST_SOURCES = 100_000
 
 
@@ -56,6 +61,13 @@ def share_out(total: float, weights: Sequence[float], limits: Sequence[float]) -
     return shares
 
 
+def _copies(step: Column, seed: int) -> Column:
+    """Whole numbers crossed by a document's stretch of the summed expected copies."""
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source_no", "long"), F.lit(1 << STEP_BITS))
+    reached = offset + F.col("place") * step
+    return F.shiftright(reached + step, STEP_BITS) - F.shiftright(reached, STEP_BITS)
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
                 share: float = 1.0, seed: int = SEED) -> DataFrame:
     """How often the mix takes each document.
@@ -72,19 +84,28 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     sizes = [size for _, size in sources]
     targets = share_out(share * sum(sizes), [weights[i % len(weights)] for i in range(len(sizes))],
                         [most_copies * size for size in sizes])
+    bounded = F.broadcast if len(sources) <= BROADCAST_SOURCES else lambda df: df
     plan = docs.sparkSession.createDataFrame(
-        [(i, name, size, target, int(target / size * 2 ** STEP_BITS) if size else 0)
-         for i, ((name, size), target) in enumerate(zip(sources, targets))],
-        "source_no int, _source string, source_size long, target double, step long")
-    if len(sources) <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
-    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+        [(i, name, size, target) for i, ((name, size), target) in enumerate(zip(sources, targets))],
+        "source_no int, _source string, source_size long, target double")
+    planned = (sized.join(bounded(plan), F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+               .withColumn("long", (F.col("size") > LONG_SHARE * F.col("target")).cast("int")))
     order = [F.col("size"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
-    placed = number_rows(planned, ["source_no"], order, "place")
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(1 << STEP_BITS))
-    reached = offset + F.col("place") * F.col("step")
-    copies = F.shiftright(reached + F.col("step"), STEP_BITS) - F.shiftright(reached, STEP_BITS)
-    return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    placed = number_rows(planned, ["source_no", "long"], order, "place")
+
+    def step(wanted: Column, there: Column) -> Column:
+        rate = F.greatest(F.least(F.coalesce(F.try_divide(wanted, there), F.lit(0)), F.lit(most_copies)), F.lit(0))
+        return F.round(rate * (1 << STEP_BITS)).cast("long")
+
+    is_long = F.col("long") == 1
+    first = _copies(step(F.col("target"), F.col("source_size")), seed)
+    rest = (placed.groupBy("source_no", "target")
+            .agg(F.sum(F.when(is_long, F.col("size") * first).otherwise(0)).alias("drawn"),
+                 F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("others"))
+            .select("source_no", step(F.col("target") - F.col("drawn"), F.col("others")).alias("step")))
+    copies = F.when(is_long, first).otherwise(_copies(F.col("step"), seed))
+    return (placed.join(bounded(rest), "source_no")
+            .select("doc_id", "size", "source_size", "target", copies.alias("copies")))
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
