@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thematica.sources.csvfiles import csv_records
+
 EXTRACTION_COLUMNS = [
     "report_file", "record_no", "main_company", "article_date", "event_type",
     "event_target", "extraction", "polarity", "slot_theme", "slot_asset",
@@ -20,6 +22,12 @@ EXTRACTION_COLUMNS = [
 # Annotator output has no header; its fields come in this order.
 ANNOTATOR_COLUMNS = ["row_no", "organization_name", "ticker", "article_date", "url", "relevance", "annotated_text"]
 NUMBERS = ("record_no", "row_no")
+# Headings of exported report tables; slots stand under their plain names.
+HEADINGS = {"Main Company": "main_company", "Article Date": "article_date", "Event Type": "event_type",
+            "Event Target": "event_target", "Extraction": "extraction", "Polarity": "polarity",
+            "Theme": "slot_theme", "Asset": "slot_asset", "Region": "slot_region", "Horizon": "slot_horizon",
+            "Other": "other", "Sentence": "sentence", "URL": "url",
+            "Sentence(Inc. Annotations)": "annotated_sentence"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,23 +40,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def _by_heading(records: DataFrame) -> DataFrame:
+    """Records under their file's heading line, with ``columns``: the table column of each field."""
+    names = F.create_map(*[F.lit(x) for pair in HEADINGS.items() for x in pair])
+    headings = records.where("record_no = 1").select(
+        "file", F.transform("fields", lambda h: F.coalesce(names[h], h)).alias("columns"))
+    return records.where("record_no > 1").join(headings, "file")
+
+
 def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The ``extractions`` or ``annotator_results`` table from CSV files.
 
-    Quoted fields may hold commas, line breaks and doubled quotes.  Empty
-    fields are null.  Columns of result files are found by their header, so
-    their order and further columns do not matter.
+    Quoted fields may hold commas, line breaks and doubled quotes; all text
+    comes back as it stands, and empty fields are null.  Columns of result
+    files are found by their heading, be it the column's name or the one that
+    exported report tables show, so their order and further columns do not
+    matter, and one that is missing is null.  Result files without numbers or
+    file names get the record's place in its file and the file's path.
     """
-    reader = spark.read.option("multiLine", True).option("quote", '"').option("escape", '"')
+    records = csv_records(spark, path).where(F.size("fields") > 0)
     if name == "extractions":
-        columns, rows = EXTRACTION_COLUMNS, reader.csv(path, header=True)
+        columns, records = EXTRACTION_COLUMNS, _by_heading(records)
+
+        def cell(column: str) -> Column:
+            at = F.array_position("columns", F.lit(column)).cast("int")
+            return F.when(at > 0, F.try_element_at("fields", F.nullif(at, F.lit(0))))
+
+        missing = {"report_file": F.col("file"), "record_no": (F.col("record_no") - 1).cast("string")}
     elif name == "annotator_results":
-        columns = ANNOTATOR_COLUMNS
-        rows = reader.csv(path, schema=", ".join(f"{c} string" for c in columns))
+        columns, missing = ANNOTATOR_COLUMNS, {}
+
+        def cell(column: str) -> Column:
+            return F.try_element_at("fields", F.lit(ANNOTATOR_COLUMNS.index(column) + 1))
     else:
         raise ValueError(f"no CSV form of table {name}")
-    return rows.select(*[F.nullif(F.col(c), F.lit("")).cast("long" if c in NUMBERS else "string").alias(c)
-                         for c in columns])
+
+    def value(column: str) -> Column:
+        text = F.coalesce(cell(column), missing[column]) if column in missing else F.nullif(cell(column), F.lit(""))
+        return text.try_cast("long" if column in NUMBERS else "string").alias(column)
+
+    return records.select(*map(value, columns))
 
 
 def extractions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
