@@ -9,13 +9,15 @@ under ``out_dir``:
 * ``score-api``    - one profile over API events: quarantine, per-event detail,
                      aggregate and the wide score matrix as quoted CSV.
 * ``funds``        - theme table of the funds, as table and quoted CSV.
-* ``reports``      - flatten converter reports (table + quoted CSV with a column
-                     per slot), list the files without an empty record, which
+* ``reports``      - flatten converter reports (table + one quoted CSV file per
+                     report with a column per slot), list the files without an empty record, which
                      have no readable sections, then score the rows with the
                      section and signed profiles.
 * ``catalog``      - event-type catalog text file in first-seen order, the
                      annotator quarantine, and the catalogs extended with each
                      entity vocabulary.
+* ``extract``      - the extractions table made from annotator output, without a
+                     report converter, and the documents that cannot be read.
 * ``enrich``       - extractions with ticker and section name (table + CSV),
                      and the fund-metadata-prefixed corpus as quoted CSV.
 * ``api``          - merge an API delivery into the stored events by event_id
@@ -51,10 +53,11 @@ from thematica.sources.reports import scan_reports
 
 def score_matrix(scores: DataFrame, catalog: DataFrame, profile: str,
                  keys: list[str], with_text: bool) -> DataFrame:
-    """Scores pivoted wide: one column per exported topic (sorted without
-    regard to case), then one ``<topic>_text`` evidence column per topic."""
-    names = sorted((r["topic"] for r in sc.exported_topics(catalog, profile).select("topic").distinct().collect()),
-                   key=str.lower)
+    """Scores pivoted wide: one column per exported topic (in the order of the
+    catalog's topic keys, without regard to case), then one ``<topic>_text``
+    evidence column per topic."""
+    topics = sorted(map(tuple, sc.exported_topics(catalog, profile).collect()), key=lambda t: t[0].lower())
+    names = list(dict.fromkeys(name for _, name in topics))
     grouped = scores.groupBy(*keys).pivot("topic", names)
     if not with_text:
         return grouped.agg(F.first("score")).orderBy(*keys)
@@ -108,7 +111,7 @@ def reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(rp.files_without_body(records), os.path.join(out_dir, "files_without_empty_record"))
     flat = materialize(rp.flatten_records(records), "flat-reports")
     write_table(flat, os.path.join(out_dir, "flattened"))
-    write_quoted_csv(rp.widen_slots(flat), os.path.join(out_dir, "flattened_csv"))
+    rp.write_report_tables(rp.report_tables(records), os.path.join(out_dir, "report_tables"))
     cat = tables.theme_catalog(spark, data_dir)
     for profile in ("section", "signed"):
         _score_outputs(rp.as_extractions(flat), cat, profile, os.path.join(out_dir, profile))
@@ -126,6 +129,17 @@ def catalog(spark: SparkSession, data_dir: str, out_dir: str) -> None:
      .write.mode("overwrite").partitionBy("vocab", "catalog_file").text(os.path.join(out_dir, "extended")))
 
 
+def extract(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    rows = catalog_queries.annotations_to_extractions(spark, data_dir)
+    missing = [F.lit(None).cast("string").alias(c) for c in tables.EXTRACTION_COLUMNS
+               if c not in (*rows.columns, *mr.ROW_KEY)]
+    # A document stands for a result file, an element for a record.
+    keyed = rows.select("*", F.concat(F.lit("annotator/"), F.col("row_no")).alias("report_file"),
+                        F.col("element_no").cast("long").alias("record_no"), *missing)
+    write_table(keyed.select(*tables.EXTRACTION_COLUMNS), tables.table_path(out_dir, "extractions"))
+    write_table(catalog_queries.annotator_quarantine(spark, data_dir), os.path.join(out_dir, "quarantine"))
+
+
 def enrich(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     enriched = corpus_queries.enriched_extractions(spark, data_dir)
     write_table(enriched, os.path.join(out_dir, "enriched"))
@@ -156,7 +170,7 @@ def import_csv(spark: SparkSession, csv_path: str, data_dir: str, table: str = "
     tables.csv_table(spark, csv_path, table).write.parquet(tables.table_path(data_dir, table))
 
 
-JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog,
+JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "extract": extract,
         "enrich": enrich, "api": api, "validate": validate, "import-csv": import_csv}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thematica.functions.markup import decode_escaped_markup, markup_elements, repair_markup
+from thematica.functions.markup import decode_escaped_markup, markup_elements, repair_markup, sentence_events
 from thematica.functions.text import unicode_trim
 from thematica.session import spread
 from thematica.sources import tables
@@ -22,7 +22,8 @@ MENTION = r"<[TRUE]*EVENT_[^ ]+"
 # of event types whose first row number is null (ordered before all others).
 RANK_BUCKET_ROWS = 1 << 16
 NULL_BUCKET = -(1 << 63)
-# Bound on a vocabulary attached to every catalog line; vocabularies are fixed lists.
+EVENT_PREFIXES = ("TRUEEVENT_", "EVENT_")
+SUFFIX_POLARITY = {"P": "POSITIVE", "N": "NEGATIVE"}
 
 
 def mention_name(token: Column) -> Column:
@@ -119,31 +120,68 @@ def extend_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(items, ", ").alias("extended_line"))
 
 
+def event_name(tag: Column) -> tuple[Column, Column]:
+    """Event type and polarity suffix (null without one) that an element's name holds."""
+    bare = F.regexp_replace(tag, r"^(TRUEEVENT_|EVENT_)", "")
+    suffix = F.regexp_extract(bare, r"_([NPX])$", 1)
+    return F.regexp_replace(F.regexp_replace(bare, r"_[NPX]$", ""), "_", " "), F.when(suffix != "", suffix)
+
+
 def annotator_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event element of whole-document annotator markup."""
     ann = tables.annotator_results(spark, data_dir, ["row_no", "annotated_text"])
     markup = repair_markup(decode_escaped_markup(F.col("annotated_text")), drop_rule_tags=False)
-    parsed = spread(ann).select("row_no", markup_elements(("TRUEEVENT_", "EVENT_"))(markup).alias("m"))
+    parsed = spread(ann).select("row_no", markup_elements(EVENT_PREFIXES)(markup).alias("m"))
     parsed = parsed.where(F.col("m.status") == "ok")
     el = parsed.select("row_no", F.posexplode("m.elements").alias("pos", "e"))
-    bare = F.regexp_replace(F.col("e.tag"), r"^(TRUEEVENT_|EVENT_)", "")
-    suffix = F.regexp_extract(bare, r"_([NPX])$", 1)
+    event_type, suffix = event_name(F.col("e.tag"))
     topics = F.array_sort(F.array_distinct(F.transform(
         F.filter(F.col("e.attrs"), lambda a: a["name"].startswith("prop_topic_")),
         lambda a: F.regexp_replace(a["name"], "prop_", ""))))
     return el.select(
         "row_no", (F.col("pos") + 1).cast("int").alias("element_no"),
-        F.regexp_replace(F.regexp_replace(bare, r"_[NPX]$", ""), "_", " ").alias("event_type"),
-        F.when(suffix != "", suffix).alias("suffix"),
+        event_type.alias("event_type"), suffix.alias("suffix"),
         F.col("e.text").alias("text"), topics.alias("topics"))
 
 
+def extract_annotations(annotator: DataFrame) -> DataFrame:
+    """Extraction rows straight from annotator documents, with the sentence around each event.
+
+    Rows that say the same of one company and date are kept once, the first in
+    (row_no, element_no) order.  They are compared by a digest, so that the
+    sentences need not be sorted.
+    """
+    markup = repair_markup(decode_escaped_markup(F.col("annotated_text")), drop_rule_tags=False)
+    parsed = spread(annotator).withColumn("m", sentence_events(EVENT_PREFIXES)(markup)).where(F.col("m.status") == "ok")
+    events = parsed.select("row_no", "organization_name", "article_date", "url", F.col("m.sentences").alias("sentences"),
+                           F.posexplode("m.events").alias("pos", "e"))
+    event_type, suffix = event_name(F.col("e.tag"))
+    polarity = F.coalesce(*[F.when(suffix == s, F.lit(p)) for s, p in SUFFIX_POLARITY.items()])
+    sentence = F.get("sentences", F.col("e.sentence_no"))
+    rows = events.select(
+        "row_no", (F.col("pos") + 1).cast("int").alias("element_no"),
+        F.col("organization_name").alias("main_company"), "article_date", event_type.alias("event_type"),
+        F.col("e.text").alias("extraction"), polarity.alias("polarity"), sentence["text"].alias("sentence"), "url",
+        sentence["markup"].alias("annotated_sentence"))
+    content = [c for c in rows.columns if c not in ("row_no", "element_no", "url")]
+    place = F.struct("row_no", "element_no")
+    kept = (rows.groupBy(F.sha2(F.to_json(F.struct(*content)), 256).alias("_content"))
+            .agg(F.min_by(F.struct(*rows.columns), place).alias("r")))
+    return kept.select("r.*")
+
+
+def annotations_to_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extraction table that scoring reads, made from raw annotator output."""
+    return extract_annotations(tables.annotator_results(
+        spark, data_dir, ["row_no", "organization_name", "article_date", "url", "annotated_text"]))
+
+
 def annotator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotator documents whose markup is null or not well-formed."""
     ann = tables.annotator_results(spark, data_dir, ["row_no", "organization_name", "annotated_text"])
     markup = repair_markup(decode_escaped_markup(F.col("annotated_text")), drop_rule_tags=False)
     parsed = spread(ann).select("row_no", "organization_name",
-                        markup_elements(("TRUEEVENT_", "EVENT_"))(markup).alias("m"))
+                        markup_elements(EVENT_PREFIXES)(markup).alias("m"))
     return parsed.where(F.col("m.status") != "ok").select(
         "row_no", "organization_name", F.col("m.status").alias("reason"))
 
