@@ -64,10 +64,22 @@ def test_flattened_reports(spark, small_dir, out):
     want = report_queries.flatten_event_report(spark, small_dir).collect()
     assert_same(spark.read.parquet(out + "/flattened"), [r.asDict(recursive=True) for r in want],
                 [c for c in rp.FLAT_COLUMNS if c != "slots"])
-    slots = {(r.report_file, str(r.line_no)): sorted(s.value for s in r.slots) for r in want}
-    got = {(r["report_file"], r["line_no"]): sorted(v for c, v in r.items() if c.startswith("slot_") and v)
-           for r in read_csv(out + "/flattened_csv")}
-    assert got == slots
+    written = sorted(glob.glob(out + "/report_tables/**/*", recursive=True))
+    files = [f for f in written if os.path.isfile(f)]
+    assert [os.path.relpath(f, out + "/report_tables") for f in files] == sorted(
+        {r.report_file.replace(".csv", "_final.csv") for r in want})
+    # What was exported can be read back as result files.
+    loaded = tables.csv_table(spark, files, "extractions")
+    cols = ["main_company", "article_date", "event_type", "extraction", "url", "annotated_sentence"]
+    assert_same(loaded, [r.asDict() for r in want], cols)
+
+
+def test_matrix_columns_follow_the_catalog_keys(spark):
+    catalog = spark.createDataFrame([("event", "topic_b", "alpha ", True), ("event", "topic_A", "zeta", True),
+                                     ("event", "topic_c", "left out", False)],
+                                    "profile string, topic string, display_name string, exported boolean")
+    scores = spark.createDataFrame([("x", "alpha", 1.0), ("x", "zeta", 2.0)], "main_company string, topic string, score double")
+    assert jobs.score_matrix(scores, catalog, "event", ["main_company"], False).columns == ["main_company", "zeta", "alpha"]
 
 
 @pytest.mark.parametrize("table", ["extractions", "annotator_results"])
@@ -91,16 +103,6 @@ def test_files_without_an_empty_record_are_listed(spark):
     assert rows_of(rp.files_without_body(records), ["report_file"]) == [("b",)]
 
 
-def test_repeated_and_similar_slot_names(spark):
-    slots = "array<struct<name string, value string>>"
-    flat = spark.createDataFrame(
-        [("a", None, [("Theme", "x"), ("Theme", "y")]), ("b", None, [("theme", "z")]), ("c", None, [])],
-        f"report_file string, url string, slots {slots}")
-    wide = rp.widen_slots(flat)
-    assert wide.columns == ["report_file", "slot_Theme", "slot_theme_", "slot_Theme__"]
-    assert rows_of(wide, wide.columns) == [("a", "x", None, "y"), ("b", None, "z", None), ("c", None, None, None)]
-
-
 def test_api_deliveries_merge_by_event(spark, small_dir, out):
     events = api_queries.ingest_api_extractions(spark, small_dir)
     half = F.pmod(F.xxhash64("event_id"), F.lit(2)) == 0

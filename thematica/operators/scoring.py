@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from thematica.functions.literals import parse_properties
 from thematica.functions.text import evidence_snippet, unicode_trim
-from thematica.operators.markup_rows import ROW_KEY, parsed_rows, topic_summary_array
+from thematica.operators.markup_rows import ROW_KEY, SIGNED_SCOPES, parsed_rows, topic_summary_array
 from thematica.session import materialize, spread
 
 # Profile weights.  Event profile: every hit counts 5, times 0.2 for event types
@@ -160,6 +160,15 @@ def exported_topics(catalog: DataFrame, profile: str) -> DataFrame:
                     unicode_trim(F.col("display_name")).alias("topic")))
 
 
+def shown_topics(extractions: DataFrame, catalog: DataFrame, keep: list[str]) -> DataFrame:
+    """Every distinct extraction row with each exported signed theme that it shows: row key, ``keep``, topic."""
+    rows = parsed_rows(extractions, keep)
+    scoped = F.filter("hits", lambda h: h["scope"].isin(*SIGNED_SCOPES))
+    topics = F.array_distinct(F.transform(scoped, lambda h: h["topic"]))
+    shown = rows.select(*ROW_KEY, *keep, F.explode(topics).alias("catalog_topic"))
+    return shown.join(exported_topics(catalog, "signed"), "catalog_topic").drop("catalog_topic").distinct()
+
+
 def row_scores(topic_rows: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
     """Non-zero weighted row scores of catalog topics; ``topic`` is the output name.
 

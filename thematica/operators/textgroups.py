@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thematica.functions.shingles import shingle_signature
@@ -72,3 +72,37 @@ def near_duplicates(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = across.unionByName(within)
     return pairs.select(F.least("ua", "ub").alias("url_a"), F.greatest("ua", "ub").alias("url_b"),
                         "similarity").distinct()
+
+
+def paragraphs(text: Column) -> Column:
+    """Distinct non-empty lines of a text in order, white space around them removed."""
+    lines = F.transform(F.split(text, "\n"), unicode_trim)
+    return F.array_distinct(F.filter(lines, lambda p: p != ""))
+
+
+def previous_filings(filings: DataFrame) -> DataFrame:
+    """url and prev_url: each filing with the one before it by its organization, in (article_date, url) order.
+
+    Filings are put in order month by month; the first of a month follows the
+    last of the month before, so an organization with very many filings is
+    spread over tasks.
+    """
+    keyed = filings.select("organization_name", "article_date", "url", F.substring("article_date", 1, 7).alias("month"))
+    months = keyed.groupBy("organization_name", "month").agg(F.max(F.struct("article_date", "url"))["url"].alias("last"))
+    by_month = Window.partitionBy("organization_name").orderBy("month")
+    months = months.select("organization_name", "month", F.lag("last").over(by_month).alias("before"))
+    in_month = Window.partitionBy("organization_name", "month").orderBy("article_date", "url")
+    return (keyed.withColumn("within", F.lag("url").over(in_month)).join(months, ["organization_name", "month"])
+            .select("url", F.coalesce("within", "before").alias("prev_url")).where(F.col("prev_url").isNotNull()))
+
+
+def text_changes(corpus: DataFrame) -> DataFrame:
+    """Paragraphs that each filing added and dropped since the organization's previous one."""
+    filings = corpus.where(F.col("article_date").isNotNull() & F.col("article_text").isNotNull()).dropDuplicates(["url"])
+    texts = filings.select("organization_name", "article_date", "url", paragraphs(F.col("article_text")).alias("now"))
+    earlier = texts.select(F.col("url").alias("prev_url"), F.col("now").alias("before"))
+    pairs = texts.join(previous_filings(filings), "url").join(earlier, "prev_url")
+    return pairs.select(
+        "organization_name", "article_date", "url", "prev_url", F.array_except("now", "before").alias("added"),
+        F.array_except("before", "now").alias("removed"),
+        F.size(F.array_intersect("now", "before")).cast("long").alias("n_kept"))

@@ -102,6 +102,11 @@ def near_duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.near_duplicates(tables.fund_corpus(spark, data_dir, ["url", "article_text"]))
 
 
+def filing_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filing's text added to and removed from the organization's previous one."""
+    return tg.text_changes(tables.fund_corpus(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what some of these queries return;
 # the test suite compares the Spark results with them.
 DISTINCT_TICKERS_SQL = """

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thematica.functions.dates import calendar_day
-from thematica.functions.text import evidence_snippet, is_blank
+from thematica.functions.text import evidence_snippet, is_blank, unicode_trim
 from thematica.operators.markup_rows import ROW_KEY
+from thematica.operators.scoring import shown_topics
 from thematica.sources import tables
 from thematica.sources.tables import EXTRACTION_COLUMNS
 
@@ -32,14 +33,38 @@ def other_value(other, name: str):
     return F.try_element_at(F.regexp_extract_all(other, F.lit(pattern), F.lit(1)), F.lit(1))
 
 
+def filled_slot(column: str) -> Column:
+    """The slot value, or else the one that Other holds under the slot's name."""
+    slot = F.col(column)
+    return F.when(slot.isNull() | (slot == ""),
+                  F.coalesce(other_value(F.col("other"), SLOT_NAMES[column]), slot)).otherwise(slot)
+
+
 def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill null or empty slot values from Name:"value" pairs in the Other column."""
     ext = tables.extractions(spark, data_dir, ROW_KEY + list(SLOT_NAMES) + ["other"])
-    filled = [
-        F.when(F.col(c).isNull() | (F.col(c) == ""),
-               F.coalesce(other_value(F.col("other"), name), F.col(c))).otherwise(F.col(c)).alias(c)
-        for c, name in SLOT_NAMES.items()]
-    return ext.select(*ROW_KEY, *filled).distinct()
+    return ext.select(*ROW_KEY, *[filled_slot(c).alias(c) for c in SLOT_NAMES]).distinct()
+
+
+def themes_by_region_and_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and companies per theme, region and asset class, with subtotals over either and both.
+
+    Rows are counted per company first, so the four groupings work on one row
+    per company and slot values.  ``all_regions`` and ``all_assets`` tell a
+    pooled column from rows that name no region or asset.
+    """
+    slots = ["slot_region", "slot_asset"]
+    shown = shown_topics(tables.extractions(spark, data_dir), tables.theme_catalog(spark, data_dir),
+                         ["main_company", "other", *slots])
+    region, asset = (F.nullif(unicode_trim(filled_slot(c)), F.lit("")) for c in slots)
+    per_company = (shown.groupBy("topic", region.alias("region"), asset.alias("asset"), "main_company")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    keys = [F.col(c) for c in ("topic", "region", "asset")]
+    topic, region, asset = keys
+    counts = per_company.groupingSets([keys, [topic, region], [topic, asset], [topic]], *keys).agg(
+        (F.grouping("region") == 1).alias("all_regions"), (F.grouping("asset") == 1).alias("all_assets"),
+        F.sum("n").alias("n_rows"), F.count_distinct("main_company").alias("n_companies"))
+    return counts.select("topic", "all_regions", "all_assets", "region", "asset", "n_rows", "n_companies")
 
 
 def dedupe_extractions(spark: SparkSession, data_dir: str) -> DataFrame:

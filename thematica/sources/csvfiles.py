@@ -17,10 +17,10 @@ from thematica.session import materialize
 from thematica.sources.reports import csv_fields
 
 
-def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def _csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines with their place, whether they hold an odd number of quotes, and
     ``open``: whether an odd number stands before them in their range."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
         F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
@@ -32,8 +32,8 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
         "inside", F.sum("open").over(so_far))
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """file, record_no (from 1 in each file) and fields of every record of the CSV files at ``path``.
+def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """file, record_no (from 1 in each file) and fields of every record of the CSV files at ``path``, subfolders included.
 
     Cells may be quoted, with quotes inside doubled, and then hold commas and
     line breaks.  Unquoted cells hold no quotes.  Lines end with a line feed,

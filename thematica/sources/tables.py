@@ -48,7 +48,7 @@ def _by_heading(records: DataFrame) -> DataFrame:
     return records.where("record_no > 1").join(headings, "file")
 
 
-def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def csv_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """The ``extractions`` or ``annotator_results`` table from CSV files.
 
     Quoted fields may hold commas, line breaks and doubled quotes; all text
