@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import random
 import re
+import zlib
 from collections import Counter
 from hashlib import sha256
 
@@ -99,6 +101,16 @@ def test_region_join_finds_every_pair_between_components():
     assert want and jaccard.join_region(sets, np.arange(100)) == want
 
 
+def test_pages_of_one_template_join_in_chunks(spark):
+    # Pages that share most of their words, none linked but for two pairs.
+    shared = prose(1, 130).split()
+    pages = [" ".join([*shared, *prose(100 + i, 17).split()]) for i in range(120)]
+    pages += [pages[3] + " end", pages[7] + " end"]
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    got = by_id(jaccard.near_duplicate_components(docs, 3000))
+    assert {i: r["component_id"] for i, r in got.items()} == {**{i: i for i in range(120)}, 120: 3, 121: 7}
+
+
 def test_repeated_strings(docs):
     got, seen = by_id(substrings.repeated_string_report(docs.where("doc_id is not null"))), set()
     for i, text in enumerate(texts()):
@@ -127,6 +139,31 @@ def test_personal_data_is_found_and_revealing_names_removed(spark):
     assert clean[10]["text"] == "please write a note at home on item 10"
 
 
+def luhn(digits):
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_plain_values_equal_simple_patterns(spark):
+    """Texts of numbers made up for the test, a megabyte long among them."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        return {"email": True, "ip": all(int(p) < 256 for p in value.split(".")) if kind == "ip" else True,
+                "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(7)
+    makers = [lambda: str(rng.randrange(10 ** rng.randrange(1, 20))), lambda: f"+{rng.randrange(10 ** 11)}",
+              lambda: ".".join(str(rng.randrange(300)) for _ in range(4)), lambda: f"é{rng.randrange(99)}@a.b", lambda: "4111 1111-11111111"]
+    rows = [" x ".join(rng.choice(makers)() for _ in range(n)) for n in (1, 2, 3, 4, 5, 50, 70_000)]
+    got = by_id(personal.personal_data_report(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    for i, text in enumerate(rows):
+        found = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern in patterns.items()
+                 for m in re.finditer(pattern, text) if valid(kind, m[0])]
+        assert got[i]["base_sha256"] == sha256(",".join(found).encode()).hexdigest()
+
+
 def test_copies_and_shared_footers_do_not_hide_telling_words(spark):
     # Made-up people and addresses.
     twice = f"Jane Quixley at jq@made.example {prose(5, 30)} ask Quixley or jq@made.example for more"
@@ -178,6 +215,64 @@ def test_secrets(text, plain, decoded):
     assert secrets.find_secrets(secrets.redact(text)) == ([], [])
 
 
+def test_long_texts_that_differ_never_hash_alike(spark):
+    # Sums of powers modulo 2**64 are equal for these two, whatever the base.
+    line = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = line.translate(str.maketrans("ab", "ba"))
+    rows = [(0, f"{line}\n{other}\n{line}"), (1, f"{line} x y z"), (2, f"{other} x y z"), (3, f"{line} x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(quality.quality_report(docs))[0]["n_dup_lines"] == 1
+    assert {i: r["component_id"] for i, r in by_id(jaccard.near_duplicate_components(docs)).items()} == {
+        0: 0, 1: 1, 2: 2, 3: 1}
+
+
+def b64(data: bytes) -> str:
+    return base64.b64encode(data).decode()
+
+
+ENCODINGS = {
+    "UTF-16": lambda b: b64(b.decode().encode("utf-16-le")),
+    "UTF-16 with mark": lambda b: b64(b.decode().encode("utf-16")),
+    "a byte that is no text": lambda b: b64(b"x\xff" + b),
+    "wrapped lines": lambda b: "\n".join(re.findall(".{1,20}", b64(b"some words before " + b))),
+    "wrapped and escaped": lambda b: "\\n".join(re.findall(".{1,20}", b64(b"some words before " + b))),
+    "wrapped gzip": lambda b: "\r\n  ".join(re.findall(".{1,24}", b64(gzip.compress(b, mtime=0)))),
+    "second gzip member": lambda b: b64(gzip.compress(b"first", mtime=0) + gzip.compress(b, mtime=0)),
+    "cut gzip": lambda b: b64(gzip.compress(b + random.Random(1).randbytes(500), mtime=0)[:-200]),
+    "after a path": lambda b: "https://a.example/static/v2/" + b64(b),
+    "gzip after a path": lambda b: "https://a.example/static/v2/" + b64(gzip.compress(b, mtime=0)),
+    "zlib after a name": lambda b: "data_" + b64(zlib.compress(b)),
+    "twice compressed": lambda b: b64(zlib.compress(gzip.compress(b, mtime=0))),
+    "in a long archive": lambda b: b64(zlib.compress(b"- " * 900_000 + b + b" -" * 400_000)),
+}
+
+
+@pytest.mark.parametrize("encode", ENCODINGS.values(), ids=ENCODINGS)
+def test_secrets_in_unclean_encodings(encode, monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 1 << 20)
+    # A made-up credential.
+    text = "before " + encode(b'token = "abc123456"') + " after"
+    plain, hidden = secrets.find_secrets(text)
+    assert not plain and {f.kind for f in hidden} == {"decoded_assign"}
+    clean = secrets.redact(text)
+    assert clean.startswith("before ") and clean.endswith(" after") and secrets.find_secrets(clean) == ([], [])
+
+
+def test_plain_secrets_equal_simple_patterns(spark, small_dir):
+    """Whole documents against the patterns run one by one."""
+    words = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+    patterns = {"assign": words + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    docs = spark.read.parquet(small_dir + "/documents.parquet")
+    want = {}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        found = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, pattern) in enumerate(patterns.items())
+                 for m in re.finditer(pattern, text or "") if len(m[1]) >= least[kind]]
+        want[doc_id] = sha256(",".join(f[2] for f in sorted(found)).encode()).hexdigest()
+    got = secrets.secret_report(docs)
+    assert {r["doc_id"]: r["base_sha256"] for r in got.collect()} == want
+
+
 def test_secret_columns(docs):
     assert secrets.redact_secrets(docs).exceptAll(docs).count() == 0
 
@@ -245,6 +340,13 @@ def test_packing_round_trip(docs):
     assert {len(s["ids"]) for s in packing.packed_sequences(placed).collect()} <= set(range(1, 1025))
 
 
+def test_end_of_text_marks_are_single_tokens():
+    path = queries.vocabulary_path()
+    reference, own = tokenizers.Tokenizer.from_file(path), packing.Tokenizer(path)
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>  \n y", "<|endoftext"):
+        assert own.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_prepared_corpus_holds_the_tokens(spark, docs):
     placed = corpus_pipeline.packing(spark, docs, "")
     sequences = packing.packed_sequences(placed).agg(F.sum(F.size("ids"))).first()[0]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thematica.llm.textblocks import Block, blocks, find_words, span_hashes
+from thematica.llm.textblocks import Block, blocks, find_words, text_hashes
 
 PASSAGE_WORDS = 64
 STEP_WORDS = 32
@@ -48,7 +48,7 @@ def cut_passages(batch: pa.RecordBatch) -> list[Passage]:
     found = []
     for block in blocks(batch.column(1)):
         words = find_words(block)
-        hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
+        hashes = text_hashes(block.data, words.start, words.end, fold_case=True)
         edges = np.searchsorted(words.text, np.arange(len(block) + 1))
         for i in range(len(block)):
             own = hashes[edges[i]:edges[i + 1]]
@@ -86,7 +86,7 @@ class Vocabulary:
                 seen[-1] += batch.num_rows
                 for block in blocks(batch.column(0)):
                     words = find_words(block)
-                    at, number = self.find(span_hashes(block.data, words.start, words.end, fold_case=True))
+                    at, number = self.find(text_hashes(block.data, words.start, words.end, fold_case=True))
                     pairs = np.unique(words.text[at] * len(self.hashes) + number)
                     seen[:-1] += np.bincount(pairs % len(self.hashes), minlength=len(self.hashes))
             word = np.flatnonzero(seen)
@@ -169,7 +169,7 @@ class PassageIndex:
     def search(self, block: Block) -> dict[tuple[int, int], tuple[float, float, int]]:
         """(text, item) -> (common share, cosine, first word) of the best match."""
         words = find_words(block)
-        hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
+        hashes = text_hashes(block.data, words.start, words.end, fold_case=True)
         edges = np.searchsorted(words.text, np.arange(len(block) + 1))
         at, number = self.vocabulary.find(hashes)
         found: dict[tuple[int, int], tuple[float, float, int]] = {}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thematica.llm.textblocks import Block, blocks, find_words, mix, span_hashes, window_hashes
+from thematica.llm.textblocks import Block, blocks, find_words, mix, text_hashes, window_hashes
 from thematica.operators.components import connected_components
 from thematica.session import materialize
 
@@ -39,7 +39,7 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     than five words has one shingle, all its words; one without words has none.
     """
     words = find_words(block)
-    word = span_hashes(block.data, words.start, words.end, fold_case=True)
+    word = text_hashes(block.data, words.start, words.end, fold_case=True)
     shingle, first = window_hashes(word, words, SHINGLE_WORDS)
     text = words.text[first]
     count = np.bincount(words.text, minlength=len(block))
@@ -66,12 +66,12 @@ def set_fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
-def band_keys(shingles: np.ndarray, offsets: np.ndarray, level: int) -> np.ndarray:
+def band_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A key per band for each non-empty set; a set pair of similarity s shares one with probability s**4."""
     start = offsets[:-1][np.diff(offsets) > 0]
     if not len(start):
         return np.zeros((0, BANDS), np.int64)
-    random = np.random.default_rng(level)
+    random = np.random.default_rng(0)
     factors = random.integers(0, 1 << 31, BANDS * ROWS_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     terms = random.integers(0, 1 << 32, BANDS * ROWS_PER_BAND, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -92,7 +92,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 node = np.zeros(len(block), dtype=np.int64)
                 node[size > 0] = set_fingerprints(shingles, offsets)
                 key_ends = np.concatenate([[0], np.cumsum((size > 0) * BANDS)]).astype(np.int32)
-                keys = pa.ListArray.from_arrays(key_ends, band_keys(shingles, offsets, 0).ravel())
+                keys = pa.ListArray.from_arrays(key_ends, band_keys(shingles, offsets).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(size.astype(np.int64)),
                      pa.array(node, mask=size == 0), keys], ["doc_id", "n_shingles", "node", "keys"])
@@ -198,8 +198,10 @@ def join_region(sets: list[np.ndarray], component: np.ndarray) -> list[tuple[int
 def _region_links(regions: DataFrame, sets: DataFrame, most: int) -> DataFrame:
     """Links of the members outside a region's main component.
 
-    A main component of more than ``most`` shingles is dealt out in chunks,
-    each of which meets all members outside it.
+    The main component is dealt out in chunks of about ``most`` shingles, each
+    of which meets all members outside it.  If those hold more than ``most``
+    shingles too, they are dealt out as well, and every two chunks meet that
+    are not both of the main component: a member is repeated once per chunk.
     """
     def joined(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
@@ -208,9 +210,17 @@ def _region_links(regions: DataFrame, sets: DataFrame, most: int) -> DataFrame:
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
-    chunks = (F.floor(F.col("inside") / most) + 1).cast("int")
-    own = F.array(F.pmod(F.xxhash64("node"), chunks).cast("int"))
-    chunk = F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)
+    outer = F.ceil(F.col("outside") / most).cast("int")
+    inner = (F.floor(F.col("inside") / most) + 1).cast("int")
+    is_outside = F.col("component") != F.col("main")
+    own = F.pmod(F.xxhash64("node"), F.when(is_outside, outer).otherwise(inner)).cast("int")
+    few = F.when(is_outside, F.sequence(F.lit(0), inner - 1)).otherwise(F.array(own))
+    # Chunks outside the main component come first in the numbering of pairs.
+    number = F.when(is_outside, own).otherwise(outer + own)
+    partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+    pairs = F.transform(F.filter(partners, lambda x: x != number),
+                        lambda x: F.least(x, number) * (outer + inner) + F.greatest(x, number))
+    chunk = F.when(outer == 1, few).otherwise(pairs)
     rows = regions.select("key", "node", "component", F.explode(chunk).alias("chunk")).join(sets, "node")
     return rows.groupBy("key", "chunk").applyInArrow(joined, "a long, b long")
 
@@ -221,23 +231,6 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _divided(regions: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """Smaller regions for the members of large ones, by fresh min-hashes within each region."""
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
-            if data:
-                offsets = np.concatenate([[0], np.cumsum(list(map(len, data)))])
-                keys = band_keys(np.concatenate(data), offsets, level)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(keys), pa.list_(pa.int64()))],
-                                                 ["node", "fresh"])
-
-    fresh = sets.join(regions.select("node").distinct(), "node").select("node", "shingles") \
-        .mapInArrow(keyed, "node long, fresh array<long>")
-    return _regions(regions.join(fresh, "node").select(
-        "node", "size", F.transform("fresh", lambda k: F.xxhash64(F.col("key"), k)).alias("keys")))
-
-
 def _unsettled(regions: DataFrame, components: DataFrame) -> DataFrame:
     """Regions of three or more members that are not one component yet, equal ones once.
 
@@ -273,22 +266,11 @@ def near_duplicate_components(docs: DataFrame, region_shingles: int = REGION_SHI
     sets = materialize(_sets(docs, involved), "shingles")
     links = materialize(_pivot_links(regions, sets), "links")
     components = connected_components(links)
-    level = 0
-    while not (open_regions := materialize(_unsettled(regions, components), "regions")).isEmpty():
-        small = open_regions.where(F.col("outside") <= region_shingles)
-        large = open_regions.where(F.col("outside") > region_shingles)
-        links = _region_links(small, sets, region_shingles)
-        divided = not large.isEmpty()
-        if divided:
-            level += 1
-            regions = _divided(large, sets, level)
-            links = links.unionByName(_pivot_links(regions, sets))
-        links = materialize(links, "links")
-        if not links.isEmpty():
-            components = connected_components(
-                links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        if not divided:
-            break
+    open_regions = materialize(_unsettled(regions, components), "regions")
+    links = materialize(_region_links(open_regions, sets, region_shingles), "links")
+    if not links.isEmpty():
+        components = connected_components(
+            links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     labelled = _labelled(signatures.where("node is not null").select("doc_id", "n_shingles", "node"), components)
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = labelled.join(lowest, "component").select("doc_id", "n_shingles", "component_id")

@@ -23,8 +23,7 @@ from thematica.llm.training import is_held_out, sample_per_class
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 4)
 FILTERS_PER_WIDTH = 8
-TRAINING_TEXTS_PER_LANGUAGE = 1500
-TRAINING_WINDOWS_PER_TEXT = 4
+TRAINING_TEXTS_PER_LANGUAGE = 300
 BATCH_WINDOWS = 2048
 UNDETERMINED = "und"
 
@@ -121,19 +120,15 @@ def fit_language_network(docs: DataFrame) -> ByteNetwork | None:
     """Train on a bounded sample of labelled texts; None if no text has a label.
 
     ``docs`` has doc_id, text and lang.  The sample holds up to
-    ``TRAINING_TEXTS_PER_LANGUAGE`` documents per language and up to
-    ``TRAINING_WINDOWS_PER_TEXT`` windows spread over each whole text.
+    ``TRAINING_TEXTS_PER_LANGUAGE`` documents per language, with all windows
+    of their texts.
     """
-    def some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, found = batch.column(0).to_pylist(), []
             for block in blocks(batch.column(1)):
                 windows, text = windows_of(block)
-                edges = np.searchsorted(text, np.arange(len(block) + 1))
-                for i, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    for at in np.unique(np.linspace(start, end - 1, TRAINING_WINDOWS_PER_TEXT).astype(int)):
-                        if end > start:
-                            found.append((labels[block.first + i], windows[at].tobytes()))
+                found += [(labels[block.first + i], window.tobytes()) for i, window in zip(text, windows)]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.binary())], ["lang", "bytes"])
 
@@ -141,7 +136,7 @@ def fit_language_network(docs: DataFrame) -> ByteNetwork | None:
                               TRAINING_TEXTS_PER_LANGUAGE).select("doc_id").distinct()
     texts = (docs.where(F.col("lang").isNotNull()).join(F.broadcast(chosen), "doc_id")
              .select(F.col("lang").cast("string"), F.col("text").cast("string")))
-    rows = texts.mapInArrow(some_windows, "lang string, bytes binary").toArrow().sort_by("lang")
+    rows = texts.mapInArrow(all_windows, "lang string, bytes binary").toArrow().sort_by("lang")
     if not rows.num_rows:
         return None
     labels = rows.column("lang").combine_chunks().dictionary_encode()

@@ -25,7 +25,6 @@ from thematica.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-END_OF_TEXT = "<|endoftext|>"
 
 # Split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -40,23 +39,28 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
 class Tokenizer:
     """Byte-level BPE read from a vocabulary file of the ``tokenizers`` library.
 
-    Strings that look like special tokens are ordinary text.
+    The vocabulary's added tokens, such as the end of a text, are single tokens
+    also where they stand in a text.
     """
 
     def __init__(self, vocabulary_path: str):
         with open(vocabulary_path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            content = json.load(f)
+        vocabulary = content["model"]["vocab"]
+        self._added = {token["content"]: token["id"] for token in content["added_tokens"]}
         byte_of = _printable_bytes()
         ranks = {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()
-                 if all(c in byte_of for c in token) and token != END_OF_TEXT}
+                 if all(c in byte_of for c in token) and token not in self._added}
         name = os.path.basename(vocabulary_path)
-        self._exact = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._exact = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._added)
         # The lookahead only matters where white-space characters adjoin, and is slow.
         self._fast = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN.replace(r"|\s+(?!\S)", ""),
-                                       mergeable_ranks=ranks, special_tokens={})
+                                       mergeable_ranks=ranks, special_tokens=self._added)
 
     def encode(self, text: str) -> np.ndarray:
         bpe = self._exact if _ADJOINING_SPACES.search(text) else self._fast
+        if any(token in text for token in self._added):
+            return np.asarray(bpe.encode(text, allowed_special="all"), dtype="<u4")
         return np.asarray(bpe.encode_ordinary(text), dtype="<u4")
 
 

@@ -37,19 +37,42 @@ _PLACE = "struct<start:int,end:int,value:string,before:string,after:string>"
 
 
 def places(text: Column, pattern: str | Column) -> Column:
-    """All matches of ``pattern`` with their code-point spans and the text around them."""
+    """All matches of ``pattern`` with their code-point spans and the text around them.
+
+    Spans follow from the lengths of the matches and of the texts between them.
+    They are added up in about as many groups as a group has matches, first
+    within each and then over all, since a growing array is copied at each step.
+    """
     def locate(found: Column) -> Column:
+        matches, between = found["matches"], found["between"]
+        n = F.size(matches)
+        width = F.ceil(F.sqrt(n)).cast("int")
+
         def step(state: Column, i: Column) -> Column:
-            before, value = F.element_at(found["between"], i), F.element_at(found["matches"], i)
+            before, value = F.element_at(between, i), F.element_at(matches, i)
             start = state["at"] + F.length(before)
             end = start + F.length(value)
             place = F.struct(start.alias("start"), end.alias("end"), value.alias("value"),
                              F.right(before, F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                             F.left(F.element_at(found["between"], i + 1), F.lit(CONTEXT_CHARACTERS)).alias("after"))
+                             F.left(F.element_at(between, i + 1), F.lit(CONTEXT_CHARACTERS)).alias("after"))
             return F.struct(end.alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
 
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_PLACE}>").alias("places"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(found["matches"])), start, step)["places"]
+        groups = F.transform(F.sequence(F.lit(1), n, width), lambda first: F.aggregate(
+            F.sequence(first, F.least(first + width - 1, n)), start, step))
+
+        def shift(state: Column, group: Column) -> Column:
+            at = F.element_at(state, -1) + group["at"]
+            return F.concat(state, F.array(at))
+
+        def shifted(groups: Column) -> Column:
+            offsets = F.aggregate(groups, F.array(F.lit(0)), shift)
+            return F.flatten(F.zip_with(groups, F.slice(offsets, F.lit(1), F.size(groups)), lambda group, at: F.transform(
+                group["places"], lambda p: F.struct(
+                    (p["start"] + at).alias("start"), (p["end"] + at).alias("end"),
+                    *(p[name].alias(name) for name in ("value", "before", "after"))))))
+
+        return F.transform(F.array(groups), shifted)[0]
 
     def with_gaps(matches: Column) -> Column:
         both = F.struct(matches.alias("matches"), F.split(text, pattern, -1).alias("between"))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thematica.llm.textblocks import (SEPARATORS, Block, Words, blocks, find_words, mix, span_hashes,
-                                      take_texts, window_hashes)
+from thematica.llm.textblocks import (SEPARATORS, Block, Words, blocks, find_words, mix, take_texts,
+                                      text_hashes, window_hashes)
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 UPPER = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
@@ -51,7 +51,7 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
     end = np.minimum(next_break, block.offsets[text + 1])
     worded = np.concatenate([[0], np.cumsum(~SEPARATORS[block.data])])
     full = worded[end] > worded[start]
-    return text[full], span_hashes(block.data, start, end)[full]
+    return text[full], text_hashes(block.data, start, end)[full]
 
 
 def duplicate_lines(block: Block) -> np.ndarray:
@@ -65,7 +65,7 @@ def duplicate_lines(block: Block) -> np.ndarray:
 def repeated_words(block: Block, words: Words | None = None) -> np.ndarray:
     """Words inside an eight-word window that occurs twice or more in its text."""
     words = words or find_words(block)
-    window, first = window_hashes(span_hashes(block.data, words.start, words.end), words, WINDOW_WORDS)
+    window, first = window_hashes(text_hashes(block.data, words.start, words.end), words, WINDOW_WORDS)
     if not len(first):
         return np.zeros(len(block), dtype=np.int64)
     window = mix(window + words.text[first].astype(np.uint64))

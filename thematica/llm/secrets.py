@@ -5,6 +5,11 @@ base64 and compressed data found in a layer are decoded into new layers, which
 are scanned and unwrapped in turn until nothing new appears.  Equal encoded
 parts are opened once, and what they hold is reported at every place in the
 original text where they stand.
+
+Encoded parts are often not clean: they are wrapped into lines, follow a path
+or a name without a break, hold UTF-16 or a few bytes that are no text at all.
+So runs of lines are joined, compressed data is looked for inside a run, and
+any decoded part with a stretch of plain characters is scanned.
 """
 
 from __future__ import annotations
@@ -12,11 +17,11 @@ from __future__ import annotations
 import binascii
 import re
 import zlib
-from base64 import b64decode
 from bisect import bisect_right
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -33,9 +38,18 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 # The shortest credential, an assignment of 12 bytes, takes 16 characters.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})={0,2}")
+LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{16,}}(?:{LINE_BREAK}[A-Za-z0-9+/_-]+)+)={{0,2}}")
+URL_SAFE = str.maketrans("-_", "+/")
+# How gzip and zlib data begin in base64: gzip anywhere in a run, zlib after a sign that may separate it.
+COMPRESSED = re.compile(r"H4sI|(?:^|(?<=[+/]))e(?:A[EF]|[FJN])")
+HEAD = 1 << 12
+PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
 LONGEST_ESCAPE = 12
-LAYER_BYTES = 32 << 20
+# Compressed parts are read in pieces of this size, each with the end of the one before.
+PIECE_BYTES = 32 << 20
+OVERLAP_BYTES = 1 << 20
 
 
 class Finding(NamedTuple):
@@ -122,65 +136,107 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(parts), Source(span, layer.source))
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Decompress gzip or zlib data; None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or int.from_bytes(data[:2]) % 31):
-        return None
-    try:
-        return zlib.decompressobj(47).decompress(data, LAYER_BYTES + 1)
-    except zlib.error:
-        return None
-
-
-def _decoded_blobs(text: str) -> Iterator[tuple[str | None, int, int]]:
-    """Texts held in base64 parts, compressed or not, with their span; None for one that inflates beyond the limit."""
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        try:
-            data = b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        while (inflated := _inflate(data)) is not None:
-            data = inflated
-            if len(data) > LAYER_BYTES:
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """Decompressed pieces of gzip or zlib data, all members of it; nothing if it is neither."""
+    before = b""
+    while data[:2] == b"\x1f\x8b" or (len(data) > 1 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0):
+        member = zlib.decompressobj(47)
+        while not member.eof:
+            try:
+                piece = member.decompress(data, PIECE_BYTES)
+            except zlib.error:
+                return
+            if not piece:
                 break
-        if len(data) > LAYER_BYTES:
-            yield None, *m.span()
-            continue
+            yield before + piece
+            before, data = piece[-OVERLAP_BYTES:], member.unconsumed_tail
+        data = member.unused_data
+
+
+def _texts(data: bytes, opened: frozenset[bytes] = frozenset()) -> Iterator[str]:
+    """Texts that bytes hold, compressed or not; none if they have no stretch of plain characters."""
+    pieces = _inflated(data)
+    if first := next(pieces, None):
+        # Some compressed data decompresses to itself.
+        digest = sha256(data).digest()
+        for piece in chain([first], pieces) if digest not in opened else ():
+            yield from _texts(piece, opened | {digest})
+        return
+    if data.count(0) * 4 > len(data):
+        # UTF-16 and UTF-32 put zero bytes between plain characters.
+        data = data.replace(b"\0", b"")
+    if PLAIN.search(data):
         try:
-            yield data.decode(), *m.span()
+            yield data.decode()
         except UnicodeDecodeError:
-            continue
+            yield data.decode("latin-1")
+
+
+def _from_base64(run: str) -> bytes:
+    usable = run[:-1] if len(run) % 4 == 1 else run
+    return binascii.a2b_base64(usable + "=" * (-len(usable) % 4))
+
+
+def _run_texts(run: str) -> Iterator[str]:
+    """Texts in a run of base64 characters, wherever in it they begin."""
+    for m in COMPRESSED.finditer(run):
+        if next(_inflated(_from_base64(run[m.start():m.start() + HEAD])), None):
+            yield from _texts(_from_base64(run[m.start():]))
+    for start in range(4):
+        found = False
+        for text in _texts(_from_base64(run[start:])):
+            yield text
+            found = text.isascii()
+        if found:
+            # A clean text: the other alignments hold noise.
+            return
+
+
+def _decoded_blobs(text: str) -> Iterator[tuple[str, int, int]]:
+    """Texts held in base64 parts, compressed or not, with their span."""
+    for pattern in (BASE64, WRAPPED):
+        for m in pattern.finditer(text):
+            run = re.sub(LINE_BREAK, "", m[1]) if pattern is WRAPPED else m[1]
+            for decoded in _run_texts(run.translate(URL_SAFE)):
+                yield decoded, *m.span()
 
 
 def _digest(text: str) -> bytes:
-    return sha256(text.encode()).digest()
+    return sha256(text.encode("utf-8", "surrogatepass")).digest()
 
 
 def find_secrets(text: str) -> tuple[list[Finding], list[Finding]]:
     """(plain findings, findings in decoded layers), both as spans of ``text``.
 
-    Kinds of decoded findings start with ``decoded_``.  A compressed part that
-    would inflate beyond 32 MiB is reported as ``decoded_oversized``.
+    Kinds of decoded findings start with ``decoded_``.
     """
     plain = scan(text)
     known, hidden = set(plain), set()
     # What holds each kind of finding and each decoded part: another part, by digest, or a span of ``text``.
     holders: defaultdict[str | bytes, set[bytes | tuple[int, int]]] = defaultdict(set)
-    work: deque[tuple[Layer, bytes | None]] = deque([(Layer(text), None)])
-    while work:
-        layer, part = work.popleft()
+
+    def unwrap(layer: Layer | None, part: bytes | None) -> Iterator[tuple[Layer, bytes]]:
+        """Note the findings of a layer and give the new parts inside it."""
         while layer:
             if part or layer.source:
                 for found in scan(layer.text):
                     holders[found.kind].add(part or layer.origin(found.start, found.end))
             for decoded, start, end in _decoded_blobs(layer.text):
-                inner = "oversized" if decoded is None else _digest(decoded)
-                if decoded is not None and inner not in holders:
-                    work.append((Layer(decoded), inner))
+                inner = _digest(decoded)
+                new = inner not in holders
                 holders[inner].add(part or layer.origin(start, end))
+                if new:
+                    yield Layer(decoded), inner
             layer = _unescaped(layer)
-    for kind in (*KINDS, "oversized"):
+
+    # Parts are unwrapped as soon as they are found, so only those around the current one are in memory.
+    work = [unwrap(Layer(text), None)]
+    while work:
+        if found := next(work[-1], None):
+            work.append(unwrap(*found))
+        else:
+            work.pop()
+    for kind in KINDS:
         reached, inside = set(), [kind]
         while inside:
             new = holders.get(inside.pop(), set()) - reached
@@ -211,7 +267,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_assign, n_access, n_hex (plain findings), base_sha256
     (digest of the plain findings), spans (plain and decoded findings, as
-    kind:start:end in code points).  Null and empty texts have none.
+    kind:start:end in code points).  Null and empty texts have none; repeated
+    rows are reported each.
     """
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from thematica.llm.training import is_held_out, sample_per_class
 
 TRAINING_TEXTS_PER_CLASS = 10_000
-LEXICON_SIZE = 2_000
 LEAST_EVIDENCE = 3.0
 THRESHOLD = 0.3
 
@@ -35,8 +34,9 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown
               "sore loser", "clown car", "pond scum", "soap scum", "stupid question", "worthless stock")
 
 # Letters of other scripts and signs that are read as the Latin letters under them.
-LOOKALIKES = ("аеорсухіјѕһԁԛԝвкмнтʟαορνικτυχγ@$€0134578",
-              "aeopcyxijshdqwbkmhtlaopviktuxyaseoieastb")
+LOOKALIKES = {"a": "аα@4", "b": "в8", "c": "с", "d": "ԁ", "e": "е€3", "h": "һн", "i": "іι1", "j": "ј", "k": "кκ",
+              "l": "ʟ", "m": "м", "o": "оο0", "p": "рρ", "q": "ԛ", "s": "ѕ$5", "t": "тτ7", "u": "υ", "v": "ν",
+              "w": "ԝ", "x": "хχ", "y": "уγ"}
 
 
 def _folding() -> dict[int, str]:
@@ -46,9 +46,9 @@ def _folding() -> dict[int, str]:
         base = unicodedata.normalize("NFKD", chr(code))[0].lower()
         if len(base) == 1 and base != chr(code):
             table[code] = base
-    for shown, read in zip(*LOOKALIKES, strict=True):
-        table[ord(shown)] = read
-        table[ord(shown.upper()[0])] = read
+    for read, signs in LOOKALIKES.items():
+        for shown in signs:
+            table[ord(shown)] = table[ord(shown.upper()[0])] = read
     # l, I and 1 stand for each other.
     table |= {code: "i" for code, base in table.items() if base == "l"} | {ord("l"): "i", ord("L"): "i"}
     return table
@@ -145,8 +145,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
     learned = (counts.where(F.col("word").isNotNull() & (F.length("word") > 1))
                .select("word", odds.alias("weight"), (odds / error).alias("evidence"))
-               .where(F.col("evidence") >= LEAST_EVIDENCE)
-               .orderBy(F.desc("evidence"), "word").limit(LEXICON_SIZE).collect())
+               .where(F.col("evidence") >= LEAST_EVIDENCE).collect())
     lexicon = Lexicon(seeds | {r["word"]: r["weight"] for r in learned})
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
