@@ -369,6 +369,15 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark, docs):
     assert decontamination.drop_contaminated(docs, items).columns == docs.columns
 
 
+def test_short_benchmark_items_match_word_for_word_only(spark):
+    items = spark.createDataFrame([(1, "Yes"), (2, "the answer is four"), (3, "Which river runs through the town?")],
+                                  "item_id long, text string")
+    texts = ["Yes, the answer to that is four.", "which river runs through the Town? " + prose(1, 40),
+             "Through the town runs which of these, a road or a river?"]
+    got = decontamination.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert [(r["doc_id"], r["item_id"]) for r in got.collect()] == [(1, 3)]
+
+
 def test_copies_of_thousands_of_benchmark_items_are_found(spark):
     rng = np.random.default_rng(7)
     words = np.array([a + b for a in WORDS for b in WORDS])

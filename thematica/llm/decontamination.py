@@ -33,6 +33,10 @@ LEAST_COSINE = 0.2
 # stands around it; a little less allows for rounding.
 LEAST_HELD = 0.49
 LEAST_COMMON = 0.6
+# Items below the first length are words and phrases of any text; those below the second count only
+# if they stand in a text word for word.
+LEAST_WORDS = 5
+LOOSE_WORDS = 13
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
 
@@ -52,7 +56,7 @@ def cut_passages(batch: pa.RecordBatch) -> list[Passage]:
         edges = np.searchsorted(words.text, np.arange(len(block) + 1))
         for i in range(len(block)):
             own = hashes[edges[i]:edges[i + 1]]
-            parts = -(-len(own) // PASSAGE_WORDS)
+            parts = -(-len(own) // PASSAGE_WORDS) if len(own) >= LEAST_WORDS else 0
             found += [Passage(batch.column(0)[block.first + i].as_py(), part)
                       for part in (np.array_split(own, parts) if parts else ())]
     return found
@@ -152,6 +156,7 @@ class PassageIndex:
         self.vocabulary = vocabulary
         self.item_ids = [p.item_id for p in passages]
         self.lengths = [len(p.words) for p in passages]
+        self.exact = {i: p.words.tolist() for i, p in enumerate(passages) if len(p.words) < LOOSE_WORDS}
         numbers, self.masks, self.answers = [], [], []
         for p in passages:
             _, number = vocabulary.find(p.words)
@@ -200,6 +205,9 @@ class PassageIndex:
         """Enter the passage in ``found`` if its words stand around this step of text ``i``."""
         first = max(int(edges[i] + (step - 1) * STEP_WORDS), int(edges[i]))
         region = hashes[first:min(int(edges[i] + (step + 3) * STEP_WORDS), int(edges[i + 1]))].tolist()
+        if exact := self.exact.get(passage):
+            if not any(region[at:at + len(exact)] == exact for at in range(len(region) - len(exact) + 1)):
+                return
         answer = self.answers[passage]
         if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
             return
@@ -214,8 +222,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_share, cosine, first_word) for each benchmark item in a document.
 
     ``benchmark`` has item_id and text and is searched in parts of about
-    ``ITEMS_AT_A_TIME`` items.  Null or empty texts match nothing; of repeated
-    rows each is reported.
+    ``ITEMS_AT_A_TIME`` items.  Null or empty texts match nothing, nor do items
+    of less than five words, which stand in clean texts as well; of repeated rows
+    each is reported.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
