@@ -21,7 +21,7 @@ def stopped_commit(monkeypatch):
     """Makes the next commit fail, as if the job were stopped after writing its data."""
     commit = BatchLog.commit
 
-    def stop_once(log, batch):
+    def stop_once(log, batch, covers=None):
         monkeypatch.setattr(BatchLog, "commit", commit)
         raise KeyboardInterrupt
 
@@ -45,6 +45,24 @@ def test_event_scores_survive_a_stop(spark, small_dir, tmp_path, stopped_commit)
     assert_same(inc.event_scores(spark, store), scoring.score_extractions(rows, catalog, "event"), cols)
 
 
+def test_batches_write_in_proportion_and_compact(spark, small_dir, tmp_path):
+    store, catalog = str(tmp_path), tables.theme_catalog(spark, small_dir)
+    rows = tables.extractions(spark, small_dir).withColumn(
+        "report_file", F.when(F.col("record_no") < 5, "small.csv").otherwise("large.csv"))
+    small, large = rows.where("report_file = 'small.csv'"), rows.where("report_file = 'large.csv'")
+    want = scoring.score_extractions(rows, catalog, "signed")
+    inc.apply_signed_batch(spark, large, catalog, store)
+    inc.apply_signed_batch(spark, small, catalog, store)
+    sizes = [r["count"] for r in spark.read.parquet(store + "/data").groupBy("batch").count().collect()]
+    topics = scoring.exported_topics(catalog, "signed").count()
+    assert min(sizes) <= small.select("main_company", "article_date").distinct().count() * topics < max(sizes)
+    assert_same(inc.signed_scores(spark, store), want, want.columns)
+    inc.compact_signed_scores(spark, store)
+    assert BatchLog(spark, store).live().count() == 1
+    assert not inc.apply_signed_batch(spark, small, catalog, store)
+    assert_same(inc.signed_scores(spark, store), want, want.columns)
+
+
 def test_report_files_load_once(spark, small_dir, tmp_path, stopped_commit):
     table = str(tmp_path)
     first, second = two_batches(tables.report_lines(spark, small_dir))

@@ -12,12 +12,18 @@ under ``out_dir``:
 * ``reports``      - flatten converter reports (table + one quoted CSV file per
                      report with a column per slot), list the files without an empty record, which
                      have no readable sections, then score the rows with the
-                     section and signed profiles.
+                     section and signed profiles.  Reads the ``report_lines`` table
+                     or, if a path is given in place of a profile, CSV files there.
 * ``catalog``      - event-type catalog text file in first-seen order, the
                      annotator quarantine, and the catalogs extended with each
                      entity vocabulary.
 * ``extract``      - the extractions table made from annotator output, without a
                      report converter, and the documents that cannot be read.
+* ``annotate``     - the filings that wait for an annotation, as quoted CSV for the
+                     annotator.
+* ``companies``    - the company table that unites all sources' spellings, and the
+                     trace of every filing day through the processing stages,
+                     and the themes that the API feed showed first.
 * ``enrich``       - extractions with ticker and section name (table + CSV),
                      and the fund-metadata-prefixed corpus as quoted CSV.
 * ``api``          - merge an API delivery into the stored events by event_id
@@ -43,10 +49,12 @@ from pyspark.sql import functions as F
 from thematica.operators import markup_rows as mr
 from thematica.operators import reports as rp
 from thematica.operators import scoring as sc
-from thematica.plans import api_queries, catalog_queries, corpus_queries, markup_queries, score_queries
+from thematica.plans import (api_queries, catalog_queries, company_queries, corpus_queries, markup_queries,
+                             promise_queries, score_queries)
 from thematica.session import build_session, materialize
 from thematica.sources import tables
 from thematica.sources.batchlog import BatchLog, read_latest, replace_table
+from thematica.sources.csvfiles import scan_report_files
 from thematica.sources.export import write_lines, write_quoted_csv, write_table
 from thematica.sources.reports import scan_reports
 
@@ -106,8 +114,9 @@ def funds(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_quoted_csv(report, os.path.join(out_dir, "fund_themes_csv"))
 
 
-def reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    records = materialize(scan_reports(tables.report_lines(spark, data_dir)), "report-records")
+def reports(spark: SparkSession, data_dir: str, out_dir: str, csv_path: str | None = None) -> None:
+    scanned = scan_report_files(spark, csv_path) if csv_path else scan_reports(tables.report_lines(spark, data_dir))
+    records = materialize(scanned, "report-records")
     write_table(rp.files_without_body(records), os.path.join(out_dir, "files_without_empty_record"))
     flat = materialize(rp.flatten_records(records), "flat-reports")
     write_table(flat, os.path.join(out_dir, "flattened"))
@@ -140,6 +149,16 @@ def extract(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(catalog_queries.annotator_quarantine(spark, data_dir), os.path.join(out_dir, "quarantine"))
 
 
+def annotate(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    write_quoted_csv(promise_queries.prepare_annotator_batch(spark, data_dir), os.path.join(out_dir, "annotator_batch_csv"))
+
+
+def companies(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    write_table(company_queries.build_company_master(spark, data_dir), os.path.join(out_dir, "companies"))
+    write_table(company_queries.trace_filings(spark, data_dir), os.path.join(out_dir, "filing_trace"))
+    write_table(company_queries.early_theme_signals(spark, data_dir), os.path.join(out_dir, "early_signals"))
+
+
 def enrich(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     enriched = corpus_queries.enriched_extractions(spark, data_dir)
     write_table(enriched, os.path.join(out_dir, "enriched"))
@@ -170,7 +189,7 @@ def import_csv(spark: SparkSession, csv_path: str, data_dir: str, table: str = "
     tables.csv_table(spark, csv_path, table).write.parquet(tables.table_path(data_dir, table))
 
 
-JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "extract": extract,
+JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "extract": extract, "annotate": annotate, "companies": companies,
         "enrich": enrich, "api": api, "validate": validate, "import-csv": import_csv}
 
 

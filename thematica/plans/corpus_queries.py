@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thematica.operators import enrichment as en
 from thematica.operators import textgroups as tg
+from thematica.operators.phrases import new_themes
 from thematica.sources import tables
 
 
@@ -107,6 +108,11 @@ def filing_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.text_changes(tables.fund_corpus(spark, data_dir))
 
 
+def discover_new_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring subjects of filing texts that no theme catalog names, as candidates for new themes."""
+    return new_themes(tables.fund_corpus(spark, data_dir), tables.theme_catalog(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what some of these queries return;
 # the test suite compares the Spark results with them.
 DISTINCT_TICKERS_SQL = """

@@ -1,19 +1,23 @@
-"""Incremental maintenance: merge batches of whole report files into stored tables.
+"""Incremental maintenance: stored score tables that grow by batches of whole report files.
 
 Each ``apply_*`` call takes one batch (rows of whole report files), skips
-files already applied, merges the rest into the stored state by key and
-commits.  Re-applying a batch, or restarting after a stop at any point,
-changes nothing and loses nothing (see ``BatchLog``).
+files already applied, and appends the aggregate of the rest, so a batch writes
+in proportion to its own size.  Sums and extremes of batches merge when the
+scores are read; ``compact_*`` merges them in storage from time to time.
+Re-applying a batch, or restarting after a stop at any point, changes nothing
+and loses nothing (see ``BatchLog``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thematica.operators import reports as rp
 from thematica.operators import scoring as sc
-from thematica.sources.batchlog import BatchLog, read_latest
+from thematica.sources.batchlog import BatchLog
 from thematica.sources.reports import scan_reports
 
 KEY = ["main_company", "article_date", "topic"]
@@ -31,67 +35,66 @@ def _batch_profile(batch: DataFrame, catalog: DataFrame, profile_name: str) -> D
     return sc.combine_scores(scored, zeros, sc.BATCH_GROUP, profile.combine)
 
 
-def _apply(spark: SparkSession, batch: DataFrame, store: str, merge) -> bool:
+def _append(spark: SparkSession, batch: DataFrame, store: str, summarize: Callable[[DataFrame], DataFrame]) -> bool:
+    """Store the summary of the report files that are new; False if none is."""
     log = BatchLog(spark, store)
     fresh = log.unapplied(batch)
     files = fresh.select("report_file").distinct()
     if files.isEmpty():
         return False
-    log.commit(log.write(merge(fresh, log.latest()), files))
+    log.commit(log.write(summarize(fresh), files))
     return True
 
 
+def _stored(spark: SparkSession, store: str) -> DataFrame:
+    data = BatchLog(spark, store).all()
+    if data is None:
+        raise ValueError(f"nothing loaded into {store}")
+    return data
+
+
 def apply_signed_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, store: str) -> bool:
-    """Merge a batch into the stored (hi, lo) extremes per company, date and topic."""
-    def merge(fresh, current):
-        new = _batch_profile(fresh, catalog, "signed")
-        if current is None:
-            return new
-        joined = current.alias("c").join(new.alias("n"), KEY, "full_outer")
-        return joined.select(*KEY,
-                             F.greatest("c.hi", "n.hi").alias("hi"),
-                             F.least("c.lo", "n.lo").alias("lo"))
-    return _apply(spark, batch, store, merge)
+    """Append a batch's largest and smallest row scores per company, date and topic."""
+    return _append(spark, batch, store, lambda fresh: _batch_profile(fresh, catalog, "signed"))
+
+
+def _signed_extremes(data: DataFrame) -> DataFrame:
+    return data.groupBy(*KEY).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
 
 
 def signed_scores(spark: SparkSession, store: str) -> DataFrame:
-    """The stored signed scores: the extreme with the larger magnitude, ties positive."""
-    state = read_latest(spark, store)
+    """The signed scores of all batches: the extreme with the larger magnitude, ties positive."""
     score = F.when(F.abs("lo") > F.col("hi"), F.col("lo")).otherwise(F.col("hi"))
-    return state.select(*KEY, score.alias("score"))
+    return _signed_extremes(_stored(spark, store)).select(*KEY, score.alias("score"))
+
+
+def compact_signed_scores(spark: SparkSession, store: str) -> None:
+    BatchLog(spark, store).compact(_signed_extremes)
 
 
 def apply_event_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, store: str) -> bool:
-    """Add a batch's event-profile sums to the stored raw sums."""
-    def merge(fresh, current):
-        new = _batch_profile(fresh, catalog, "event").select(*KEY, "raw_score")
-        if current is None:
-            return new
-        joined = current.alias("c").join(new.alias("n"), KEY, "full_outer")
-        return joined.select(*KEY, (F.coalesce("c.raw_score", F.lit(0.0))
-                                    + F.coalesce("n.raw_score", F.lit(0.0))).alias("raw_score"))
-    return _apply(spark, batch, store, merge)
+    """Append a batch's event-profile sums."""
+    return _append(spark, batch, store, lambda fresh: _batch_profile(fresh, catalog, "event").select(*KEY, "raw_score"))
+
+
+def _event_sums(data: DataFrame) -> DataFrame:
+    return data.groupBy(*KEY).agg(F.sum("raw_score").alias("raw_score"))
 
 
 def event_scores(spark: SparkSession, store: str) -> DataFrame:
-    """Stored event-profile sums with min-max scores recomputed over all groups."""
-    return sc.minmax_by_topic(read_latest(spark, store)).select(*KEY, "raw_score", "score")
+    """Event-profile sums of all batches with min-max scores over all groups."""
+    return sc.minmax_by_topic(_event_sums(_stored(spark, store))).select(*KEY, "raw_score", "score")
+
+
+def compact_event_scores(spark: SparkSession, store: str) -> None:
+    BatchLog(spark, store).compact(_event_sums)
 
 
 def load_report_batch(spark: SparkSession, lines: DataFrame, table: str) -> bool:
     """Flatten the not-yet-loaded report files of a batch and append them."""
-    log = BatchLog(spark, table)
-    fresh = log.unapplied(lines)
-    files = fresh.select("report_file").distinct()
-    if files.isEmpty():
-        return False
-    log.commit(log.write(rp.flatten_records(scan_reports(fresh)), files))
-    return True
+    return _append(spark, lines, table, lambda fresh: rp.flatten_records(scan_reports(fresh)))
 
 
 def loaded_reports(spark: SparkSession, table: str) -> DataFrame:
     """The flattened table: every committed batch, nothing else."""
-    loaded = BatchLog(spark, table).all()
-    if loaded is None:
-        raise ValueError(f"nothing loaded into {table}")
-    return loaded
+    return _stored(spark, table)

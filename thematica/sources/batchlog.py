@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "number long, batch string"
+LOG_SCHEMA = "number long, batch string, covers array<string>"
 FILES_SCHEMA = "report_file string, batch string"
 
 
@@ -34,9 +35,14 @@ class BatchLog:
             raise
 
     def entries(self) -> DataFrame:
-        """number (order of commits) and batch of every committed batch."""
+        """number (order of commits), batch and covered batches of every commit."""
         return self._read("log", LOG_SCHEMA)
 
+    def live(self) -> DataFrame:
+        """The committed batches that no other one covers."""
+        entries = self.entries()
+        return entries.join(entries.select(F.explode("covers").alias("batch")), "batch", "left_anti")
+
     def unapplied(self, rows: DataFrame) -> DataFrame:
         """Rows whose report_file no committed batch has applied."""
         applied = self._read("files", FILES_SCHEMA).join(self.entries(), "batch", "left_semi")
@@ -50,11 +56,12 @@ class BatchLog:
             files.select("report_file").write.parquet(os.path.join(self.root, "files", f"batch={batch}"))
         return batch
 
-    def commit(self, batch: str) -> None:
-        """Make a written batch visible."""
+    def commit(self, batch: str, covers: list[str] | None = None) -> None:
+        """Make a written batch visible, in place of the batches that it ``covers``."""
         last = self.entries().agg(F.max("number")).first()[0]
         row = self.spark.range(0, 1, 1, 1).select(
-            F.lit(0 if last is None else last + 1).cast("long").alias("number"), F.lit(batch).alias("batch"))
+            F.lit(0 if last is None else last + 1).cast("long").alias("number"), F.lit(batch).alias("batch"),
+            F.array(*map(F.lit, covers or [])).cast("array<string>").alias("covers"))
         row.write.mode("append").parquet(os.path.join(self.root, "log"))
 
     def latest(self) -> DataFrame | None:
@@ -63,12 +70,21 @@ class BatchLog:
         return row and self.spark.read.parquet(os.path.join(self.root, "data", f"batch={row['batch']}"))
 
     def all(self) -> DataFrame | None:
-        """Data of all committed batches, for tables that each batch extends."""
-        entries = self.entries()
+        """Data of all live batches, for tables that each batch extends."""
+        entries = self.live()
         if entries.isEmpty():
             return None
         return self.spark.read.parquet(os.path.join(self.root, "data")).join(entries, "batch", "left_semi").drop("batch")
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the live batches by one that holds ``merge`` of their data.
+
+        Batches committed meanwhile stay.  Only one compaction of a table may run at a time.
+        """
+        covered = [row["batch"] for row in self.live().select("batch").collect()]
+        data = self.spark.read.parquet(*[os.path.join(self.root, "data", f"batch={b}") for b in covered])
+        self.commit(self.write(merge(data)), covered)
+
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed version of a table."""

@@ -56,3 +56,10 @@ def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
               .agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("line")))
     records = numbered.where("whole").select("file", "record_no", "line").unionByName(joined)
     return records.select("file", "record_no", csv_fields(F.regexp_replace("line", r"\r\z", "")).alias("fields"))
+
+
+def scan_report_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``scan_reports`` for the converter's own files, whose cells may hold line breaks; line_no counts records."""
+    records = csv_records(spark, path)
+    return records.select(F.col("file").alias("report_file"), F.col("record_no").alias("line_no"), "fields",
+                          F.size("fields").alias("n_fields"))
