@@ -12,6 +12,7 @@ from compare import assert_same, rows_of
 from thematica import jobs
 from thematica.operators import reports as rp
 from thematica.plans import api_queries, report_queries, score_queries
+from thematica.session import shared_dir
 from thematica.sources import tables
 from thematica.sources.export import write_quoted_csv
 
@@ -52,6 +53,15 @@ def test_api_scores(spark, small_dir, out):
     assert {r.event_id for r in spark.read.parquet(out + "/quarantine").collect()} == bad
 
 
+def test_jobs_leave_no_intermediate_tables(spark, small_dir, out):
+    before = set(os.listdir(shared_dir(spark)))
+    with pytest.raises(SystemExit):
+        jobs.main(["unknown"])
+    jobs.main(["reports", small_dir, out])
+    assert set(os.listdir(shared_dir(spark))) == before
+    assert spark.read.parquet(out + "/signed/aggregate_with_evidence").count() > 0
+
+
 def test_fund_themes(spark, small_dir, out):
     jobs.funds(spark, small_dir, out)
     want = score_queries.fund_theme_report(spark, small_dir)

@@ -51,7 +51,7 @@ from thematica.operators import reports as rp
 from thematica.operators import scoring as sc
 from thematica.plans import (api_queries, catalog_queries, company_queries, corpus_queries, markup_queries,
                              promise_queries, score_queries)
-from thematica.session import build_session, materialize
+from thematica.session import build_session, materialize, temporary_tables
 from thematica.sources import tables
 from thematica.sources.batchlog import BatchLog, read_latest, replace_table
 from thematica.sources.csvfiles import scan_report_files
@@ -189,15 +189,17 @@ def import_csv(spark: SparkSession, csv_path: str, data_dir: str, table: str = "
     tables.csv_table(spark, csv_path, table).write.parquet(tables.table_path(data_dir, table))
 
 
-JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog, "extract": extract, "annotate": annotate, "companies": companies,
-        "enrich": enrich, "api": api, "validate": validate, "import-csv": import_csv}
+JOBS = {"score": score, "score-api": score_api, "funds": funds, "reports": reports, "catalog": catalog,
+        "extract": extract, "annotate": annotate, "companies": companies, "enrich": enrich, "api": api,
+        "validate": validate, "import-csv": import_csv}
 
 
 def main(argv: list[str]) -> None:
     if len(argv) < 3 or argv[0] not in JOBS:
         raise SystemExit(f"usage: python -m thematica.jobs {{{','.join(JOBS)}}} DATA_DIR OUT_DIR [PROFILE]")
     spark = build_session()
-    JOBS[argv[0]](spark, *argv[1:])
+    with temporary_tables(spark):
+        JOBS[argv[0]](spark, *argv[1:])
 
 
 if __name__ == "__main__":

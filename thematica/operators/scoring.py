@@ -138,16 +138,16 @@ def api_topic_counts(api: DataFrame) -> DataFrame:
     return parsed.withColumn("parsed", F.col("p.parsed")).withColumn("topic_counts", counts).drop("p")
 
 
-def api_topic_rows(api: DataFrame) -> DataFrame:
-    """One row per distinct API event and topic key, with profile counts and weights."""
-    rows = api_topic_counts(api.select("event_id", "company_name", *API_GROUP, "event_name", "properties"))
+def api_topic_rows(api: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct API event and topic key, with profile counts and weights, and columns to ``keep``."""
+    rows = api_topic_counts(api.select("event_id", "company_name", *API_GROUP, "event_name", "properties", *keep))
     exploded = rows.select(
-        "event_id", "company_name", *API_GROUP,
+        "event_id", "company_name", *API_GROUP, *keep,
         *_weights(F.col("event_name"), F.col("event_name")),
         F.explode("topic_counts").alias("t"))
     n = F.col("t.n").cast("double")
     out = exploded.select(
-        "event_id", "company_name", *API_GROUP, "w_event", "w_section", "w_peak", "w_signed",
+        "event_id", "company_name", *API_GROUP, *keep, "w_event", "w_section", "w_peak", "w_signed",
         F.col("t.topic").alias("catalog_topic"), n.alias("n_any"), n.alias("n_sentence"),
         F.lit(1.0).alias("n_signed"))
     return out.distinct()

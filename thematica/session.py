@@ -6,6 +6,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Setting that names the folder of the running job's intermediate tables.
+JOB_FOLDER = "thematica.job.folder"
+
 
 def build_session(master: str | None = None, app_name: str = "thematica",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -56,6 +61,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside this context at its end.
+
+    For jobs that write their results elsewhere; nothing read from such a
+    table can be used afterwards.
+    """
+    folder = scratch_path(spark, "job")
+    spark.conf.set(JOB_FOLDER, folder)
+    try:
+        yield
+    finally:
+        spark.conf.unset(JOB_FOLDER)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
@@ -65,7 +87,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     executor re-reads the table rather than recomputing it.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, purpose)
+    folder = spark.conf.get(JOB_FOLDER, None) or shared_dir(spark)
+    path = os.path.join(folder, f"{purpose}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
