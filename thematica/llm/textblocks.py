@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+LONG_SPAN = 1000
 
 # Odd multiplier of the polynomial hash, its inverse modulo 2**64, and the
 # multipliers of the final bit mixing.
@@ -58,25 +60,6 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-# Two primes below 2**31 with a base each, for hashes of texts of any length.
-_FIELDS = (((1 << 31) - 1, 1_366_124_387), ((1 << 31) - 19, 1_103_515_245))
-_field_powers: dict[tuple[int, int], np.ndarray] = {}
-
-
-def _power_table(prime: int, base: int, n: int) -> np.ndarray:
-    """Powers of ``base`` modulo ``prime``, ``n`` of them at least."""
-    table = _field_powers.get((prime, base))
-    if table is None or len(table) < n:
-        n, done = max(n, BLOCK_BYTES + 1), 1
-        table = np.ones(n, dtype=np.uint32)
-        while done < n:
-            more = table[:n - done][:done].astype(np.uint64) * np.uint64(pow(base, done, prime)) % np.uint64(prime)
-            table[done:done + len(more)] = more
-            done += len(more)
-        _field_powers[prime, base] = table
-    return table
-
-
 @dataclass
 class Block:
     """The bytes of consecutive texts; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -141,32 +124,17 @@ def find_words(block: Block) -> Words:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """64-bit hash of each byte span; equal bytes give equal hashes in every block and process.
-
-    Only for spans below 1,000 bytes: arithmetic modulo 2**64 has longer texts
-    that differ and still hash alike, whatever the multiplier.
-    """
+    """64-bit hash of each byte span; equal bytes give equal hashes in every block and process."""
     powers, inverses = _power_tables(len(data) + 1)
     prefix = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_CASELESS if fold_case else _EXACT)[data] * powers[:len(data)], out=prefix[1:])
-    return mix((prefix[end] - prefix[start]) * inverses[start])
-
-
-def text_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Like ``span_hashes``, for spans of any length."""
-    codes = _FOLDED[data] if fold_case else data
-    combined = np.zeros(len(start), dtype=np.uint64)
-    for prime, base in _FIELDS:
-        modulus = np.uint64(prime)
-        prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-        terms = _power_table(prime, base, len(data) + 1)[:len(data)].astype(np.uint64)
-        terms *= (_EXACT % modulus)[codes]
-        terms %= modulus
-        np.cumsum(terms, out=prefix[1:])
-        back = _power_table(prime, pow(base, -1, prime), len(data) + 1)
-        part = (prefix[end] - prefix[start]) % modulus * back[start] % modulus
-        combined = combined << np.uint64(31) | part
-    return mix(combined)
+    hashes = mix((prefix[end] - prefix[start]) * inverses[start])
+    # Modulo 2**64 some longer texts hash alike whatever the multiplier, so those are digested one by one.
+    for i in np.flatnonzero(end - start >= LONG_SPAN):
+        span = data[start[i]:end[i]]
+        digest = blake2b((_FOLDED[span] if fold_case else span).tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest)
+    return hashes
 
 
 def window_hashes(word_hash: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
