@@ -353,6 +353,22 @@ def test_prepared_corpus_holds_the_tokens(spark, docs):
     assert sequences == placed.agg(F.sum("length")).first()[0] > 0
 
 
+def test_pipeline_prepares_a_corpus(spark, tmp_path):
+    """Made-up documents: copies, a benchmark item, a credential, junk and odd rows."""
+    clean, item = [f"{prose(i, 90)}\n{prose(i + 500, 40)}." for i in range(6)], prose(77, 40)
+    rows = [*clean, clean[0], clean[1] + " end", f"{prose(20, 60)} {item} {prose(21, 60)}",
+            f"{prose(30, 80)} {SECRET} {prose(31, 40)}", "too short", "again and again " * 60, "", None]
+    docs = spark.createDataFrame([*((i, t, "en", "s", len(t or "")) for i, t in enumerate(rows)), (2, clean[2], "en", "s", 1)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in placed) == [0, 1, 2, 3, 4, 5, 9]
+    tokenizer = tokenizers.Tokenizer.from_file(queries.vocabulary_path())
+    texts_left = {r["doc_id"]: tokenizer.decode([i for i in r["ids"] if i != packing.END_OF_DOCUMENT]) for r in placed}
+    assert texts_left == {**dict(enumerate(clean)), 9: rows[9].replace(SECRET[:-1], "[secret]")}
+
+
 def test_exact_fills_are_preferred():
     plan = packing.plan_sequences({600: 3, 424: 1, 300: 1, 124: 1, 200: 2, 24: 1})
     assert sum(n for _, n in plan) == 3 and Counter(sum(lengths) for lengths, _ in plan)[1024] == 3

@@ -150,7 +150,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
     Columns: doc_id, held_out, lang_pred, score.  A text without letters, an
     empty or a null one is ``und`` with score 0, as is every text if there is
-    no network.
+    no network.  Repeated rows get the same answer.
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

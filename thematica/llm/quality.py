@@ -176,7 +176,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too short or repetitive), kept (passes all
-    rules).  A null text has no words.
+    rules).  A null text has no words.  Repeated rows are judged each.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

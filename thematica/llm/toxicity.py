@@ -162,7 +162,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (score at least 0.3) for every whole text.
 
-    Null and empty texts score as a text without terms.
+    Null and empty texts score as a text without terms; repeated rows score alike.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -93,6 +93,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = ()) -> DataFrame:
 
     The longest rule that fits an address decides; the vocabulary decides
     about the others.  A null address has no host and is allowed.
+    Repeated rows are judged each.
     """
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = UrlJudge(rules)
