@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and returns a table that is written
 to the shared folder before the next stage reads it.  All but the last return
 the columns of documents.
+
+Stages accept empty tables, null and empty texts, repeated rows and further
+columns, which they keep.  A null or empty text fails the quality rules, so it
+goes with the first stage; of rows that repeat a doc_id the second keeps one.
 """
 
 from __future__ import annotations
