@@ -41,3 +41,9 @@ def test_components_of_a_long_chain(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert rows_of(got, ["node", "component"]) == sorted(
         [(i, 0) for i in range(1, 301)] + [(1001, 1000), (1002, 1000)], key=repr)
+
+
+@pytest.mark.parametrize("query", [score_queries.api_vs_batch_agreement, score_queries.aggregate_signed_by_date])
+def test_scores_are_spread_over_topics_last(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < min(plan.find(node) % len(plan) for node in ("Aggregate", "Join"))

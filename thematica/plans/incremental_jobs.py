@@ -27,12 +27,15 @@ def _batch_profile(batch: DataFrame, catalog: DataFrame, profile_name: str) -> D
     """Dense per-group aggregate of one profile over the batch's distinct rows."""
     profile = sc.PROFILES[profile_name]
     scored = sc.row_scores(sc.extraction_topic_rows(batch, with_text=False), catalog, profile)
-    zeros = sc.dense_zeros(sc.batch_groups(batch), catalog, profile.name, sc.BATCH_GROUP)
-    if profile.combine == "signed":
-        data = scored.where(F.col("main_company").isNotNull() & F.col("article_date").isNotNull())
-        data = data.select(*KEY, "row_score").unionByName(zeros.select(*KEY, "row_score"))
-        return data.groupBy(*KEY).agg(F.max("row_score").alias("hi"), F.min("row_score").alias("lo"))
-    return sc.combine_scores(scored, zeros, sc.BATCH_GROUP, profile.combine)
+    groups = sc.batch_groups(batch)
+    if profile.combine != "signed":
+        return sc.combine_scores(scored, groups, catalog, profile, sc.BATCH_GROUP)
+    zero = F.struct(F.lit(0.0).alias("hi"), F.lit(0.0).alias("lo"))
+    grouped = sc.group_scores(scored, groups, sc.BATCH_GROUP, sc.extremes())
+    dense = grouped.withColumn("topics", sc.topic_names(catalog, profile.name)).select(
+        *sc.BATCH_GROUP, F.inline(F.transform("topics", lambda t: F.struct(
+            t.alias("topic"), sc.score_of(F.col("scores"), t, zero).alias("extremes")))))
+    return dense.select(*KEY, "extremes.hi", "extremes.lo")
 
 
 def _append(spark: SparkSession, batch: DataFrame, store: str, summarize: Callable[[DataFrame], DataFrame]) -> bool:

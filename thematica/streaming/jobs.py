@@ -84,12 +84,11 @@ def signed_scores_stream(spark: SparkSession, source: str, schema: StructType, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         groups = batch.where(F.col("topic").isNull()).select(*sc.BATCH_GROUP)
-        zeros = sc.dense_zeros(groups, catalog, profile.name, sc.BATCH_GROUP)
         scored = batch.where(F.col("topic").isNotNull()).select(
             *sc.BATCH_GROUP, "topic", F.col("hi").alias("row_score")).unionByName(
             batch.where(F.col("topic").isNotNull()).select(
                 *sc.BATCH_GROUP, "topic", F.col("lo").alias("row_score")))
-        out = sc.combine_scores(scored, zeros, sc.BATCH_GROUP, "signed")
+        out = sc.combine_scores(scored, groups, catalog, profile, sc.BATCH_GROUP)
         replace_table(out.select(*sc.BATCH_GROUP, "topic", "score"), table)
 
     return _start(state, write, checkpoint, available_now)
