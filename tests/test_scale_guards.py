@@ -2,11 +2,14 @@
 
 import csv
 import io
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from thematica.functions.shingles import signatures
 from thematica.operators import similarity
 from thematica.operators.components import connected_components
 from thematica.plans import api_queries, markup_queries, score_queries
@@ -47,3 +50,14 @@ def test_components_of_a_long_chain(spark):
 def test_scores_are_spread_over_topics_last(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < min(plan.find(node) % len(plan) for node in ("Aggregate", "Join"))
+
+
+def test_shingles_are_held_as_plain_numbers():
+    texts = pa.array([None, "too short"] + [" ".join(f"w{i}x{j}" for j in range(3000)) for i in range(200)])
+    tracemalloc.start()
+    got = signatures(texts, 5, 15, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sizes = [len(r["hashes"]) for r in got.to_pylist()]
+    assert sizes == [0, 0] + [2996] * 200
+    assert peak < 4 * 8 * sum(sizes)

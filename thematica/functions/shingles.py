@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+# Shingles of a text that are hashed at once.
+HASH_BLOCK = 1 << 13
 WORD = re.compile(r"[^\W_]+")
 SIGNATURE_TYPE = StructType([
     StructField("hashes", ArrayType(LongType())),
@@ -31,8 +33,8 @@ def shingle_hash_set(text: str | None, width: int) -> np.ndarray:
     words = [w.lower() for w in WORD.findall(text)]
     if len(words) < width:
         return np.empty(0, dtype=np.uint64)
-    hashes = {xxhash.xxh64_intdigest(" ".join(words[i:i + width])) for i in range(len(words) - width + 1)}
-    return np.array(sorted(hashes), dtype=np.uint64)
+    n = len(words) - width + 1
+    return np.unique(np.fromiter((xxhash.xxh64_intdigest(" ".join(words[i:i + width])) for i in range(n)), np.uint64, n))
 
 
 def _affine_maps(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +48,10 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int, seed: int = 17) -> list
     if hashes.size == 0:
         return []
     a, b = _affine_maps(bands * rows, seed)
+    mins = np.full(bands * rows, np.iinfo(np.uint64).max, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        mins = (hashes[None, :] * a[:, None] + b[:, None]).min(axis=1)
+        for i in range(0, hashes.size, HASH_BLOCK):
+            np.minimum(mins, (hashes[None, i:i + HASH_BLOCK] * a[:, None] + b[:, None]).min(axis=1), out=mins)
     keys = []
     for j in range(bands):
         digest = xxhash.xxh64_intdigest(mins[j * rows:(j + 1) * rows].tobytes())
@@ -55,16 +59,28 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int, seed: int = 17) -> list
     return keys
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.zeros(len(arrays) + 1, dtype=np.int32)
+    np.cumsum([len(x) for x in arrays], out=offsets[1:])
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *arrays]))
+
+
+def signatures(texts: pa.Array, width: int, bands: int, rows: int) -> pa.Array:
+    """struct<hashes, band_keys> of each text, held as plain 64-bit numbers throughout."""
+    hashes, keys = [], []
+    for text in texts:
+        found = shingle_hash_set(text.as_py(), width)
+        hashes.append(found.view(np.int64))
+        keys.append(np.array(band_keys(found, bands, rows), dtype=np.int64))
+    return pa.StructArray.from_arrays([_lists(hashes), _lists(keys)], ["hashes", "band_keys"])
+
+
 def shingle_signature(width: int, bands: int, rows: int):
     """Vectorized UDF: text -> struct<hashes (signed 64-bit), band_keys>."""
 
-    @pandas_udf(SIGNATURE_TYPE)
-    def _signature(texts: pd.Series) -> pd.DataFrame:
-        hashes, keys = [], []
-        for text in texts:
-            h = shingle_hash_set(None if text is None or text is pd.NA else text, width)
-            hashes.append(h.view(np.int64).tolist())
-            keys.append(band_keys(h, bands, rows))
-        return pd.DataFrame({"hashes": hashes, "band_keys": keys})
+    @arrow_udf(SIGNATURE_TYPE)
+    def _signature(texts: pa.Array) -> pa.Array:
+        return signatures(texts, width, bands, rows)
 
-    return _signature
+    # Spark would otherwise hash again for the filter on the result.
+    return _signature.asNondeterministic()
