@@ -13,6 +13,7 @@ from thematica.functions.shingles import signatures
 from thematica.operators import similarity
 from thematica.operators.components import connected_components
 from thematica.plans import api_queries, markup_queries, score_queries
+from thematica.plans.learning_queries import with_terms
 from thematica.sources.reports import csv_fields
 
 
@@ -61,3 +62,14 @@ def test_shingles_are_held_as_plain_numbers():
     sizes = [len(r["hashes"]) for r in got.to_pylist()]
     assert sizes == [0, 0] + [2996] * 200
     assert peak < 4 * 8 * sum(sizes)
+
+
+def test_word_runs_of_a_long_text(spark):
+    words = [f"W{i % 7919}" for i in range(20000)]
+    texts = spark.createDataFrame([(0, " - ".join(words)), (1, "One, one TWO"), (2, " . "), (3, None)], "id int, text string")
+    got = {r["id"]: r["terms"] for r in with_terms(texts, "text").collect()}
+    low = [w.lower() for w in words]
+    want = {" ".join(low[i:i + n]) for n in (1, 2, 3) for i in range(len(low) - n + 1)}
+    assert len(got[0]) == len(want) and set(got[0]) == want
+    assert sorted(got[1]) == ["one", "one one", "one one two", "one two", "two"]
+    assert got[2] == got[3] == []

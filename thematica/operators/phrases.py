@@ -26,31 +26,44 @@ LEAST_COHESION = 0.5
 TELLING_SHARE = 0.5
 
 
+WORDS = r"[\p{L}\p{N}]+"
+
+
 def text_words(text: Column) -> Column:
     """Runs of letters and digits in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), F.lower)
+
+
+def word_line(text: Column) -> Column:
+    """The text's words in lower case, joined by single spaces."""
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), " "))
 
 
-def word_runs(words: Column, longest: int) -> Column:
-    """Distinct runs of one to ``longest`` words, joined by spaces."""
-    def runs(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - n + 1)
-        return F.when(F.size(words) >= n, F.transform(starts, lambda i: F.array_join(F.slice(words, i, F.lit(n)), " "))
-                      ).otherwise(F.array().cast("array<string>"))
+def runs_of(line: Column, n: Column) -> Column:
+    """Every run of ``n`` consecutive words of a ``word_line``, overlapping ones too.
+
+    One pattern finds them all; cutting them out of an array one by one takes
+    about ten times as long.
+    """
+    further = F.concat(F.lit("(?: [^ ]+){"), (n - 1).cast("string"), F.lit("}"))
+    return F.regexp_extract_all(line, F.concat(F.lit("(?<![^ ])(?=([^ ]+"), further, F.lit("))")), F.lit(1))
+
 
-    return F.array_distinct(F.concat(*[runs(n) for n in range(1, longest + 1)]))
+def word_runs(line: Column, longest: int) -> Column:
+    """Distinct runs of one to ``longest`` words of a ``word_line``."""
+    return F.array_distinct(F.concat(*[runs_of(line, F.lit(n)) for n in range(1, longest + 1)]))
 
 
 def own_paragraphs(corpus: DataFrame) -> DataFrame:
-    """(organization_name, words) of every distinct paragraph; a shared one counts for one organization only."""
+    """(organization_name, line) of every distinct paragraph; a shared one counts for one organization only."""
     lines = corpus.select("organization_name", F.explode(paragraphs(F.col("article_text"))).alias("paragraph"))
     return (lines.groupBy("paragraph").agg(F.min("organization_name").alias("organization_name"))
-            .select("organization_name", text_words(F.col("paragraph")).alias("words")))
+            .select("organization_name", word_line(F.col("paragraph")).alias("line")))
 
 
 def phrase_counts(texts: DataFrame, least_organizations: int) -> DataFrame:
     """(phrase, n_words, n_organizations, n_paragraphs) of word runs that enough organizations use."""
-    runs = texts.select("organization_name", F.explode(word_runs(F.col("words"), LONGEST_PHRASE)).alias("phrase"))
+    runs = texts.select("organization_name", F.explode(word_runs(F.col("line"), LONGEST_PHRASE)).alias("phrase"))
     return (runs.groupBy("phrase", "organization_name").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("phrase").agg(F.count(F.lit(1)).alias("n_organizations"), F.sum("n").alias("n_paragraphs"))
             .where(F.col("n_organizations") >= least_organizations)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from thematica.functions.text import unicode_trim
 from thematica.operators import scoring as sc
-from thematica.operators.markup_rows import ROW_KEY, STATUS_OK, with_markup
-from thematica.session import scratch_path
+from thematica.operators.markup_rows import ROW_KEY, SIGNED_SCOPES, STATUS_OK, parsed_rows
+from thematica.operators.phrases import word_line, word_runs
+from thematica.session import materialize, scratch_path
 from thematica.sources import tables
 
 log = logging.getLogger(__name__)
@@ -74,39 +75,37 @@ def polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(prob).alias("probability"))
 
 
-def ngrams(text: Column, max_n: int = MAX_NGRAM) -> Column:
-    """Distinct lower-cased word n-grams (1..max_n) of a text."""
-    words = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)),
-                        lambda w: F.lower(w))
-    grams = [words]
-    for n in range(2, max_n + 1):
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
-        grams.append(F.filter(F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")),
-                              lambda g: F.size(F.split(g, " ")) == n))
-    return F.array_distinct(F.flatten(F.array(*grams)))
+def with_terms(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``terms``, the distinct runs of up to MAX_NGRAM lower-cased words, in place of ``text``."""
+    lines = docs.withColumn("line", word_line(F.coalesce(text, F.lit("")))).drop(text)
+    return lines.withColumn("terms", word_runs(F.col("line"), MAX_NGRAM)).drop("line")
 
 
 def tagger_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct well-formed extraction rows: record_no, n-grams of sentence, label set."""
-    ext = tables.extractions(spark, data_dir)
-    rows = with_markup(ext.select(*ROW_KEY, "sentence", "annotated_sentence")).where(
-        F.col("markup.status") == STATUS_OK).select(*ROW_KEY, "sentence").distinct()
-    hits = sc.row_scores(sc.extraction_topic_rows(ext, with_text=False), tables.theme_catalog(spark, data_dir),
-                         sc.PROFILES["signed"]).select(*ROW_KEY, "topic").distinct()
-    label_sets = hits.groupBy(*ROW_KEY).agg(F.collect_set("topic").alias("labels"))
-    return rows.join(label_sets, ROW_KEY, "left").select(
-        *ROW_KEY, ngrams(F.col("sentence")).alias("terms"),
-        F.coalesce("labels", F.array().cast("array<string>")).alias("labels"))
+    exported = sc.exported_topics(tables.theme_catalog(spark, data_dir), "signed")
+    names = exported.select(F.map_from_entries(F.collect_set(F.struct("catalog_topic", "topic")))).scalar()
+    rows = parsed_rows(tables.extractions(spark, data_dir), ["sentence"]).where(F.col("markup.status") == STATUS_OK)
+    scoped = F.filter("hits", lambda h: h["scope"].isin(*SIGNED_SCOPES))
+    found = rows.select(*ROW_KEY, "sentence", scoped["topic"].alias("found")).withColumn("names", names)
+    labels = F.array_distinct(F.array_compact(F.transform("found", lambda t: F.try_element_at("names", t))))
+    labelled = materialize(found.select(*ROW_KEY, "sentence", labels.alias("labels")).distinct(), "tagger-rows")
+    return with_terms(labelled, "sentence").select(*ROW_KEY, "terms", "labels")
 
 
 def learn_theme_rules(train: DataFrame) -> DataFrame:
-    """(term, topic) rules with enough support and precision."""
-    occurrences = train.select("labels", F.explode("terms").alias("term"))
-    per_term = occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    together = (occurrences.select("term", F.explode("labels").alias("topic"))
-                .groupBy("term", "topic").agg(F.count(F.lit(1)).alias("n_both")))
-    rules = together.join(per_term, "term").where(
-        (F.col("n_both") >= RULE_SUPPORT) & (F.col("n_both") / F.col("n_term") >= RULE_PRECISION))
+    """(term, topic) rules with enough support and precision.
+
+    Only terms with enough support for some topic are counted over all rows.
+    """
+    together = (train.where(F.size("labels") > 0).select("labels", F.explode("terms").alias("term"))
+                .select("term", F.explode("labels").alias("topic"))
+                .groupBy("term", "topic").agg(F.count(F.lit(1)).alias("n_both"))
+                .where(F.col("n_both") >= RULE_SUPPORT))
+    together = materialize(together, "supported-terms")
+    per_term = (train.select(F.explode("terms").alias("term")).join(together.select("term").distinct(), "term")
+                .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    rules = together.join(per_term, "term").where(F.col("n_both") / F.col("n_term") >= RULE_PRECISION)
     return rules.select("term", "topic")
 
 
@@ -136,6 +135,6 @@ def theme_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     filings = tables.fund_corpus(spark, data_dir, ["url", "article_text"]).distinct()
     paragraphs = filings.select("url", F.posexplode(F.split(F.coalesce("article_text", F.lit("")), "\n"))
                                 .alias("pos", "paragraph"))
-    paragraphs = paragraphs.where(unicode_trim(F.col("paragraph")) != "").select(
-        "url", (F.col("pos") + 1).cast("int").alias("paragraph_no"), ngrams(F.col("paragraph")).alias("terms"))
+    paragraphs = with_terms(paragraphs.where(unicode_trim(F.col("paragraph")) != "").select(
+        "url", (F.col("pos") + 1).cast("int").alias("paragraph_no"), "paragraph"), "paragraph")
     return apply_theme_rules(paragraphs, ["url", "paragraph_no"], rules)
