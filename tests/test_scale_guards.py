@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from compare import rows_of
 from thematica.functions.shingles import signatures
 from thematica.operators import similarity
 from thematica.operators.components import connected_components
-from thematica.plans import api_queries, markup_queries, score_queries
+from thematica.plans import api_queries, gap_queries, markup_queries, score_queries
 from thematica.plans.learning_queries import with_terms
 from thematica.sources.reports import csv_fields
 
@@ -73,3 +74,11 @@ def test_word_runs_of_a_long_text(spark):
     assert len(got[0]) == len(want) and set(got[0]) == want
     assert sorted(got[1]) == ["one", "one one", "one one two", "one two", "two"]
     assert got[2] == got[3] == []
+
+
+def test_only_known_phrases_are_counted(spark, small_dir):
+    plan = gap_queries.missed_theme_mentions(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = [len(re.match("[^A-Za-z]*", line)[0]) for line in plan]
+    at = next(i for i, line in enumerate(plan) if re.search(r"Generate explode.*\[phrase#", line))
+    above = [plan[i][depth[i]:] for i in range(at) if depth[i] < min(depth[i + 1:at + 1])]
+    assert next(node for node in reversed(above) if not node.startswith(("Project", "Filter"))).startswith("Join")

@@ -10,7 +10,7 @@ from thematica.functions.text import unicode_trim
 from thematica.operators import scoring as sc
 from thematica.operators.companies import company_key
 from thematica.operators.markup_rows import ROW_KEY
-from thematica.operators.phrases import text_words
+from thematica.operators.phrases import runs_of, word_line
 from thematica.plans.score_queries import PROFILE_SCOPE_COUNTS
 from thematica.session import materialize
 from thematica.sources import tables
@@ -79,21 +79,22 @@ def missed_theme_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = tables.extractions(spark, data_dir)
     filing = [company_key(F.col("main_company")).alias("company_key"), calendar_day(F.col("article_date")).alias("day")]
     shown = materialize(sc.shown_topics(ext, tables.theme_catalog(spark, data_dir), ["main_company", "article_date", "extraction"])
-                        .select(*ROW_KEY, *filing, "topic", F.array_join(text_words(F.col("extraction")), " ").alias("phrase")),
+                        .select(*ROW_KEY, *filing, "topic", word_line(F.col("extraction")).alias("phrase")),
                         "shown-topics")
-    phrases = (shown.where("phrase != ''").groupBy("phrase", "topic").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("phrase").agg(F.min_by("topic", F.struct(-F.col("n"), "topic")).alias("topic")))
+    phrases = materialize(shown.where("phrase != ''").groupBy("phrase", "topic").agg(F.count(F.lit(1)).alias("n"))
+                          .groupBy("phrase").agg(F.min_by("topic", F.struct(-F.col("n"), "topic")).alias("topic")), "phrases")
     judged = ext.select(*filing).dropna().distinct()
     corpus = tables.fund_corpus(spark, data_dir, ["url", "organization_name", "article_date", "article_text"]).dropDuplicates(["url"])
     texts = (corpus.select("url", company_key(F.col("organization_name")).alias("company_key"),
-                           calendar_day(F.col("article_date")).alias("day"), text_words(F.col("article_text")).alias("words"))
-             .join(judged, ["company_key", "day"]))
+                           calendar_day(F.col("article_date")).alias("day"), "article_text")
+             .join(judged, ["company_key", "day"])
+             .select("url", "company_key", "day", word_line(F.col("article_text")).alias("line")))
     lengths = phrases.select(F.collect_set(F.size(F.split("phrase", " ")))).scalar()
-    runs = texts.withColumn("n", F.explode(lengths)).where(F.size("words") >= F.col("n")).select(
-        "url", "company_key", "day", F.explode(F.transform(
-            F.sequence(F.lit(1), F.size("words") - F.col("n") + 1),
-            lambda i: F.array_join(F.slice("words", i, F.col("n")), " "))).alias("phrase"))
-    mentions = runs.groupBy("url", "company_key", "day", "phrase").agg(F.count(F.lit(1)).alias("n")).join(phrases, "phrase")
+    runs = texts.withColumn("n", F.explode(lengths)).select(
+        "url", "company_key", "day", F.explode(runs_of(F.col("line"), F.col("n"))).alias("phrase"))
+    # Few runs are phrases, so only those that are get counted.
+    mentions = runs.join(phrases, "phrase").groupBy("url", "company_key", "day", "topic", "phrase").agg(
+        F.count(F.lit(1)).alias("n"))
     missed = mentions.join(shown.select("company_key", "day", "topic").distinct(), ["company_key", "day", "topic"], "left_anti")
     return missed.groupBy("url", "company_key", "day", "topic").agg(
         F.array_sort(F.collect_list("phrase")).alias("phrases"), F.sum("n").alias("n_mentions"))
