@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from thematica.functions.markup import PARSED_ARROW, parse_elements, parse_in_blocks
 from thematica.functions.shingles import signatures
 from thematica.operators import similarity
 from thematica.operators.components import connected_components
@@ -82,3 +83,15 @@ def test_only_known_phrases_are_counted(spark, small_dir):
     at = next(i for i, line in enumerate(plan) if re.search(r"Generate explode.*\[phrase#", line))
     above = [plan[i][depth[i]:] for i in range(at) if depth[i] < min(depth[i + 1:at + 1])]
     assert next(node for node in reversed(above) if not node.startswith(("Project", "Filter"))).startswith("Join")
+
+
+def test_few_parsed_documents_are_held_at_a_time():
+    document = "<d>" + "<EVENT_Some_type_P prop_topic_a='x' prop_b='y'>some text</EVENT_Some_type_P>" * 20 + "</d>"
+    texts = pa.array([document, None, "<d>"] * 1000)
+    tracemalloc.start()
+    got = parse_in_blocks(texts, lambda text: parse_elements(text, ("EVENT_",)), PARSED_ARROW)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[:3].to_pylist() == got[-3:].to_pylist() == [
+        dict(zip(("status", "elements"), parse_elements(text, ("EVENT_",)))) for text in texts[:3].to_pylist()]
+    assert len(got) == len(texts) and peak < 8e6
