@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from thematica.sources import tables
 from thematica.sources.csvfiles import csv_records
 from thematica.sources.export import quoted_record
 from thematica.sources.textfiles import write_named_files
@@ -42,6 +43,33 @@ def test_ranges_of_a_file_give_the_records_of_a_csv_reader(spark, tmp_path, endi
     assert got == want
 
 
+def test_odd_headings_and_records(spark, tmp_path):
+    """Texts made up for the test."""
+    files = {
+        "broken.csv": 'URL,"two\nlines",extraction,extraction\r\nu1,x,"a ""b"",\nc",no\r\n\r\nu2\r\n,,NA,\r\n',
+        "empty_first.csv": "\nurl\nu3\n",
+        "heading_only.csv": "url,extraction\n",
+        "numbered.csv": "record_no,report_file,URL\n7,r,u4\nx,,u5\n7,r,u4\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    table = tables.csv_table(spark, str(tmp_path), "extractions")
+    assert table.columns == tables.EXTRACTION_COLUMNS
+    got = [(os.path.basename(r["report_file"]), r["record_no"], r["url"], r["extraction"], r["sentence"])
+           for r in table.collect()]
+    assert sorted(got, key=repr) == sorted([
+        ("broken.csv", 1, "u1", 'a "b",\nc', None), ("broken.csv", 3, "u2", None, None), ("broken.csv", 4, None, "NA", None),
+        ("r", 7, "u4", None, None), ("", None, "u5", None, None), ("r", 7, "u4", None, None)], key=repr)
+
+
+def test_lines_are_taken_apart_once_and_not_shuffled_for_their_heading(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('url,extraction\nu1,"a\nb"\nu2,c\n')
+    plan = tables.csv_table(spark, str(tmp_path), "extractions")._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert not [line for line in plan if "Filter" in line and "regexp_extract_all" in line.split("FileScan")[0]]
+    assert sum("regexp_extract_all" in line for line in plan) == 2
+    assert not [line for line in plan if "Exchange hashpartitioning" in line]
+
+
 def test_each_name_becomes_one_ordered_file(spark, tmp_path):
     rows = spark.range(2000).select(
         F.concat(F.lit("reports/"), F.col("id") % 7, F.lit(".csv")).alias("name"), "id",

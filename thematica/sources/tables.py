@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thematica.session import materialize
 from thematica.sources.csvfiles import csv_records
 
 EXTRACTION_COLUMNS = [
@@ -41,11 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def _by_heading(records: DataFrame) -> DataFrame:
-    """Records under their file's heading line, with ``columns``: the table column of each field."""
+    """Records under their file's heading line, with ``at``: the place of each table column among the fields, -1 without one."""
     names = F.create_map(*[F.lit(x) for pair in HEADINGS.items() for x in pair])
-    headings = records.where("record_no = 1").select(
-        "file", F.transform("fields", lambda h: F.coalesce(names[h], h)).alias("columns"))
-    return records.where("record_no > 1").join(headings, "file")
+    columns = F.transform("fields", lambda h: F.coalesce(names[h], h))
+    headings = records.where("heading").select("file", columns.alias("columns")).select(
+        "file", F.struct(*[(F.array_position("columns", F.lit(c)) - 1).cast("int").alias(c) for c in EXTRACTION_COLUMNS]).alias("at"))
+    return records.where("not heading").join(materialize(headings, "csv-headings"), "file")
 
 
 def csv_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
@@ -58,13 +60,12 @@ def csv_table(spark: SparkSession, path: str | list[str], name: str) -> DataFram
     matter, and one that is missing is null.  Result files without numbers or
     file names get the record's place in its file and the file's path.
     """
-    records = csv_records(spark, path).where(F.size("fields") > 0)
+    records = csv_records(spark, path).where("line != ''")
     if name == "extractions":
         columns, records = EXTRACTION_COLUMNS, _by_heading(records)
 
         def cell(column: str) -> Column:
-            at = F.array_position("columns", F.lit(column)).cast("int")
-            return F.when(at > 0, F.try_element_at("fields", F.nullif(at, F.lit(0))))
+            return F.get("fields", F.col(f"at.{column}"))
 
         missing = {"report_file": F.col("file"), "record_no": (F.col("record_no") - 1).cast("string")}
     elif name == "annotator_results":
