@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from thematica.functions.markup import PARSED_ARROW, parse_elements, parse_in_blocks
 from thematica.functions.shingles import signatures
-from thematica.operators import similarity
+from thematica.operators import scoring, similarity
 from thematica.operators.components import connected_components
 from thematica.plans import api_queries, gap_queries, markup_queries, score_queries
 from thematica.plans.learning_queries import with_terms
+from thematica.sources import tables
 from thematica.sources.reports import csv_fields
 
 
@@ -85,6 +86,13 @@ def test_only_known_phrases_are_counted(spark, small_dir):
     assert next(node for node in reversed(above) if not node.startswith(("Project", "Filter"))).startswith("Join")
 
 
+def test_topics_and_weights_of_a_row_are_computed_once(spark, small_dir):
+    rows = scoring.extraction_topic_rows(tables.extractions(spark, small_dir), with_text=False)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("prop_negation_event")
+    assert plan.count(".attrs") == 1
+
+
 def test_few_parsed_documents_are_held_at_a_time():
     document = "<d>" + "<EVENT_Some_type_P prop_topic_a='x' prop_b='y'>some text</EVENT_Some_type_P>" * 20 + "</d>"
     texts = pa.array([document, None, "<d>"] * 1000)
