@@ -2,7 +2,9 @@
 
 import random
 
-from thematica.operators.phrases import new_themes
+from pyspark.sql import functions as F
+
+from thematica.operators.phrases import new_themes, runs_of
 
 SYLLABLES = ["ba", "ce", "di", "fo", "gu", "ha", "ki", "lo", "mu", "ne", "pi", "ro"]
 
@@ -33,3 +35,11 @@ def test_planted_subjects_are_found(spark):
         ("tidal turbines", ["smart tidal", "smart tidal turbines", "tidal turbines"], 12, 24)]
     assert new_themes(corpus.limit(0), catalog).count() == 0
     assert {r["theme"] for r in new_themes(corpus, catalog.limit(0)).collect()} == {"tidal turbines", "clean water"}
+
+
+def test_runs_of_consecutive_words(spark):
+    lines = ["", "one", "one two", "a a a a", "é 東京 b2 ffff g"]
+    rows = spark.createDataFrame([(line, n) for line in lines for n in (1, 2, 3)], "line string, n int")
+    for r in rows.withColumn("runs", runs_of(F.col("line"), F.col("n"))).collect():
+        words = r["line"].split()
+        assert r["runs"] == [" ".join(words[i:i + r["n"]]) for i in range(len(words) - r["n"] + 1)]

@@ -86,6 +86,13 @@ def test_only_known_phrases_are_counted(spark, small_dir):
     assert next(node for node in reversed(above) if not node.startswith(("Project", "Filter"))).startswith("Join")
 
 
+def test_only_runs_that_begin_like_a_phrase_are_cut(spark, small_dir):
+    plan = gap_queries.missed_theme_mentions(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    at = next(i for i, line in enumerate(plan) if re.search(r"Generate explode.*\[phrase#", line))
+    texts_cut = next(i for i, line in enumerate(plan) if i > at and "Generate explode(regexp_extract_all" in line)
+    assert any("Join LeftSemi" in line for line in plan[at:texts_cut])
+
+
 def test_topics_and_weights_of_a_row_are_computed_once(spark, small_dir):
     rows = scoring.extraction_topic_rows(tables.extractions(spark, small_dir), with_text=False)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()

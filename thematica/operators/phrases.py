@@ -43,10 +43,11 @@ def runs_of(line: Column, n: Column) -> Column:
     """Every run of ``n`` consecutive words of a ``word_line``, overlapping ones too.
 
     One pattern finds them all; cutting them out of an array one by one takes
-    about ten times as long.
+    about ten times as long.  It looks ahead over a run and then passes its
+    first word, so it is not tried within words.
     """
-    further = F.concat(F.lit("(?: [^ ]+){"), (n - 1).cast("string"), F.lit("}"))
-    return F.regexp_extract_all(line, F.concat(F.lit("(?<![^ ])(?=([^ ]+"), further, F.lit("))")), F.lit(1))
+    further = F.concat(F.lit("(?: [^ ]++){"), (n - 1).cast("string"), F.lit("}"))
+    return F.regexp_extract_all(line, F.concat(F.lit("(?=([^ ]++"), further, F.lit("))[^ ]++")), F.lit(1))
 
 
 def word_runs(line: Column, longest: int) -> Column:
